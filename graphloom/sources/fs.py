@@ -20,10 +20,10 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_reader_for(spark: SparkSession, reader, path: str):
-    """Point a file-stream reader at ``path``: a folder is read as it is; a
-    single file is read through its parent folder filtered to its name (file
-    streams watch folders)."""
+    """Point a file-stream reader at ``path``: a folder is read with all the
+    files landed below it; a single file is read through its parent folder
+    filtered to its name (file streams watch folders)."""
     if is_directory(spark, path):
-        return reader, path
+        return reader.option("recursiveFileLookup", "true"), path
     parent, name = path.rstrip("/").rsplit("/", 1)
     return reader.option("pathGlobFilter", name), parent
