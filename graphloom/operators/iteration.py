@@ -1,8 +1,11 @@
 """Helpers for driver-side loops over DataFrames (searches, PageRank, k-means).
 
-Each round's state is cut from its lineage with a reliable checkpoint written
-to the shared ``spark.checkpoint.dir`` folder, so plans stay one round deep and
-a lost executor costs one round, not a replay from the start.  Only scalars
+Each round's state is cut from its lineage by writing it as a Parquet table
+into a fresh folder under the shared ``spark.checkpoint.dir`` and reading it
+back, so plans stay one round deep and a lost executor costs one round, not a
+replay from the start.  Unlike ``Dataset.checkpoint`` (which computes the plan
+once for the action and again to write the files) this is a single job, and
+the re-read table carries file statistics for adaptive planning.  Only scalars
 (counts, sums) come back to the driver between rounds.
 """
 
@@ -11,15 +14,35 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
-
-from graphloom.session import shared_checkpoint_dir
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage."""
-    shared_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from pyspark.sql import DataFrame, Observation
+
+from graphloom.session import work_dir
+
+
+def cut(df: DataFrame, name: str = "state") -> DataFrame:
+    """Materialise ``df`` as a table in the shared checkpoint folder and return
+    a DataFrame reading it, without the lineage that produced it."""
+    return cut_observed(df, name)[0]
+
+
+def cut_observed(df: DataFrame, name: str = "state", keep: list[str] | None = None,
+                 **metrics) -> tuple[DataFrame, dict]:
+    """:func:`cut`, also returning aggregate ``metrics`` (name -> Column)
+    computed while the table is written, so a loop learns its frontier size
+    or convergence measure without a second job.  ``keep`` selects the
+    columns written; metrics may also use the others."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    observed = df
+    obs = None
+    if metrics:
+        obs = Observation(f"{name}-metrics")
+        observed = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
+    if keep is not None:
+        observed = observed.select(*keep)
+    observed.write.mode("errorifexists").parquet(path)
+    values = dict(obs.get) if obs is not None else {}
+    return spark.read.parquet(path), values
 
 
 @contextmanager
