@@ -53,6 +53,39 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: DataFrame,
     return big_s.join(small_s, [key, "_salt"]).drop("_salt")
 
 
+def two_sided_salted_join(left: DataFrame, right: DataFrame, key: str, min_rows: int,
+                          salts: int = 32, left_spread=None, right_spread=None,
+                          max_hot_keys: int = 1000) -> DataFrame:
+    """Inner join on ``key`` where either side may hold a hub key.
+
+    Keys hot on the left are spread over ``salts`` buckets on the left and
+    replicated on the right; keys hot only on the right the other way round.
+    So a key that is hot on one side costs ``salts`` tasks instead of one,
+    whichever side its rows are on.  Both hot-key tables are bounded by
+    ``max_hot_keys`` and broadcast.
+    """
+    if salts <= 1:
+        return left.join(right, key)
+    hot_l = hot_keys(left, key, min_rows, max_hot_keys).select(key, F.lit(1).alias("_side"))
+    hot_r = (hot_keys(right, key, min_rows, max_hot_keys)
+             .join(hot_l.select(key), key, "left_anti").select(key, F.lit(2).alias("_side")))
+    marker = F.broadcast(hot_l.unionByName(hot_r))
+    every = F.sequence(F.lit(0), F.lit(salts - 1))
+
+    def salted(df, own_side, spread):
+        spread = spread if spread is not None else F.xxhash64(*[F.col(c) for c in df.columns])
+        side = F.col("_side")
+        return (df.join(marker, key, "left")
+                .withColumn("_salt", F.explode(
+                    F.when(side == own_side, F.array(F.pmod(spread, F.lit(salts)).cast("int")))
+                    .when(side.isNotNull(), every)
+                    .otherwise(F.array(F.lit(0)))))
+                .drop("_side"))
+
+    return (salted(left, 1, left_spread).join(salted(right, 2, right_spread), [key, "_salt"])
+            .drop("_salt"))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Broadcast ``df`` only when a count proves it has at most ``max_rows`` rows.
 
