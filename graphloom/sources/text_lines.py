@@ -158,6 +158,25 @@ def fail_on_malformed(parsed: DataFrame, what: str = "line") -> DataFrame:
     return parsed.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
 
 
+class MalformedLineError(ValueError):
+    """A strict reader met a malformed line."""
+
+
+def raise_on_first_malformed(parsed: DataFrame, what: str = "line") -> None:
+    """Fail if any line is malformed, naming the first by file and line number.
+
+    One ordered ``take(1)`` (planned as a top-1, no global sort) finds it, so
+    the error is the same on every run whatever the task order.
+    """
+    first = (parsed.where(F.col("reason").isNotNull())
+             .select("file_path", "line_no", "reason")
+             .orderBy("file_path", "line_no").take(1))
+    if first:
+        row = first[0]
+        raise MalformedLineError(
+            f"malformed {what} in {row['file_path']} at line {row['line_no']}: {row['reason']}")
+
+
 # --- convenience readers over a lines DataFrame -------------------------------
 
 def edges_from_lines(lines: DataFrame, strict: bool = True) -> DataFrame:

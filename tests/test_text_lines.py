@@ -37,6 +37,16 @@ def test_strict_edges_fail_with_file_and_line(spark):
     assert TL.edges_from_lines(_lines(spark, ["1,2", "3,4"])).count() == 2
 
 
+def test_first_malformed_line_is_named(spark, odd_dir):
+    from graphloom.plans import file_jobs as FJ
+    from graphloom.sources.tables import read_lines
+    first = (TL.malformed(TL.parse_edge_lines(read_lines(spark, odd_dir, "edge_lines")))
+             .orderBy("file_path", "line_no").first())
+    with pytest.raises(TL.MalformedLineError,
+                       match=f"{first['file_path']} at line {first['line_no']}: {first['reason']}"):
+        FJ.read_edge_files(spark, odd_dir)
+
+
 def test_adjacency_lines(spark):
     lines = ["1:2,3", "7:", "1:2,,3", "1:2,3,", "5", " 1:2", "1:x77", "1:2:3", "-0:0", "08:09"]
     rows = sorted(TL.parse_adjacency_lines(_lines(spark, lines)).collect(), key=lambda r: r["line_no"])
