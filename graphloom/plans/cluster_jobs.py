@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from graphloom.sources.text_lines import (
 )
 from graphloom.sources.writers import write_delimited, write_lines
 
+log = logging.getLogger(__name__)
+
 
 def read_count_files(spark: SparkSession, data_dir: str,
                      rejects_dir: str | None = None) -> DataFrame:
@@ -87,6 +91,8 @@ def kmeans_count_files(spark: SparkSession, data_dir: str, k: int = KMEANS_K,
     """Cluster the counts of landed count files (malformed lines skipped)."""
     out = out_dir or work_dir(spark, "kmeans_count_files")
     points = read_count_files(spark, data_dir, rejects_dir=f"{out}/rejects")
+    skipped = spark.read.parquet(f"{out}/rejects").count()
+    log.info("kmeans_count_files: skipped %d malformed count lines", skipped)
     return _fit_frame(spark, points, "followers", f"{out}/rounds", k=k, tol=KMEANS_TOL,
                       max_iter=KMEANS_MAX_ITER)
 
