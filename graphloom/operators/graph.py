@@ -190,14 +190,24 @@ def isolated_users(edges: DataFrame, users: DataFrame) -> DataFrame:
     return users.select("user_id", "joined_at").join(seen, "user_id", "left_anti")
 
 
-def approx_distinct_followers(edges: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(id, distinct_followers)`` estimated with HyperLogLog++ per followee.
-
-    Memory per account is bounded by the sketch size, whatever its degree, and
-    partial sketches merge map-side.  ``rsd`` is the relative standard deviation.
+def approx_distinct_followers(edges: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """``(id, distinct_followers)`` per followee, with memory per account bounded.
+
+    ``method="exact"`` counts in two aggregations: distinct (followee,
+    follower) pairs, hashed on the pair so a hub's rows spread over all
+    tasks, then a map-side-combined count per followee.  No task ever holds a
+    set of followers.  ``method="sketch"`` uses HyperLogLog++ (relative
+    standard deviation ``rsd``), which shuffles one sketch per account and
+    task instead of the pairs, but can be off by one on small counts.
     """
-    return (edges.groupBy(F.col("dst").alias("id"))
-            .agg(F.approx_count_distinct("src", rsd).cast("bigint").alias("distinct_followers")))
+    if method == "sketch":
+        return (edges.groupBy(F.col("dst").alias("id"))
+                .agg(F.approx_count_distinct("src", rsd).cast("bigint").alias("distinct_followers")))
+    if method != "exact":
+        raise ValueError(f"unknown method {method!r}")
+    return (edges.select("dst", "src").distinct()
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.count(F.lit(1)).alias("distinct_followers")))
 
 
 def approx_follower_quantiles(edges: DataFrame, quantiles=(0.5, 0.9, 0.99, 0.999),

@@ -203,9 +203,17 @@ WHERE user_id NOT IN (SELECT follower_id FROM follow_edges)
 
 
 def approx_distinct_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct followers per followed account (counted exactly, which the
+    allowed error admits, with bounded memory per account)."""
     return G.approx_distinct_followers(read_follow_edges(spark, data_dir))
 
 
+APPROX_DISTINCT_FOLLOWERS_SQL = """
+SELECT followee_id AS id, count(DISTINCT follower_id)::BIGINT AS distinct_followers
+FROM follow_edges GROUP BY followee_id
+"""
+
+
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.approx_follower_quantiles(read_follow_edges(spark, data_dir))
 
