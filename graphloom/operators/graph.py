@@ -9,7 +9,7 @@ of all rows costs one pre-aggregated row per map task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -155,17 +155,12 @@ def top_followed(edges: DataFrame, users: DataFrame, n: int = 100) -> DataFrame:
     top = (follower_counts(edges)
            .orderBy(F.col("followers").desc(), F.col("id").asc()).limit(n)
            .withColumn("position", F.row_number().over(
-               _global_order(F.col("followers").desc(), F.col("id").asc())).cast("int")))
+               Window.orderBy(F.col("followers").desc(), F.col("id").asc())).cast("int")))
     names = users.select(F.col("user_id").alias("id"), "screen_name")
     return (top.join(names, "id", "left")
             .select("position", "id", "followers", "screen_name"))
 
 
-def _global_order(*cols):
-    from pyspark.sql import Window
-    return Window.orderBy(*cols)
-
-
 def edges_to_unknown_accounts(edges: DataFrame, users: DataFrame) -> DataFrame:
     """Edge rows with an endpoint absent from ``users``; ``missing`` says which.
 

@@ -27,7 +27,7 @@ import math
 import random
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.iteration import cached
@@ -92,7 +92,6 @@ def step(points: DataFrame, col: str, centroids: list[float]) -> DataFrame:
                 F.avg((F.col("x") - F.col("a.centroid")) * (F.col("x") - F.col("a.centroid")))
                 .alias("mse"),
                 F.count(F.lit(1)).alias("size")))
-    from pyspark.sql import Window
     order = Window.orderBy("centroid", "old_centroid")
     return agg.select((F.row_number().over(order) - 1).cast("int").alias("cluster"),
                       "old_centroid", "centroid", "mse", F.col("size").cast("bigint"))
