@@ -106,8 +106,66 @@ def run_event_log(spark: SparkSession, source: str, out_dir: str,
     return out_dir
 
 
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    """The batch id the newest complete snapshot covers, or None (its pair
+    states are written last, so they mark a snapshot as complete)."""
+    pairs = os.path.join(out_dir, "snapshots", "pairs")
+    if not path_exists(spark, pairs):
+        return None
+    row = spark.read.parquet(pairs).agg(F.max("upto")).first()
+    return row[0]
+
+
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, name))
+    """Per-batch partials of ``name``, starting from the newest snapshot if any."""
+    upto = _latest_snapshot(spark, out_dir) if name != "events" else None
+    parts = spark.read.parquet(os.path.join(out_dir, name))
+    if upto is None:
+        return parts.drop("batch")
+    snap = (spark.read.parquet(os.path.join(out_dir, "snapshots", name))
+            .where(F.col("upto") == upto).drop("upto"))
+    return snap.unionByName(parts.where(F.col("batch") > upto).drop("batch"))
+
+
+def _fold_deltas(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("followee_id")
+            .agg(F.sum("follows").cast("bigint").alias("follows"),
+                 F.sum("unfollows").cast("bigint").alias("unfollows")))
+
+
+def _fold_hourly(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("window_start")
+            .agg(F.sum("follows").cast("bigint").alias("follows"),
+                 F.sum("unfollows").cast("bigint").alias("unfollows")))
+
+
+def _fold_pairs(parts: DataFrame) -> DataFrame:
+    last = F.max(F.struct("event_time", "event_id", "kind")).alias("l")
+    return (parts.groupBy("follower_id", "followee_id").agg(last)
+            .select("follower_id", "followee_id", F.col("l.kind").alias("kind"),
+                    F.col("l.event_time").alias("event_time"),
+                    F.col("l.event_id").alias("event_id")))
+
+
+def compact_event_log(spark: SparkSession, out_dir: str) -> int | None:
+    """Fold the partials of every committed batch into a new snapshot.
+
+    Writes ``snapshots/<name>/upto=<last batch>`` for the deltas, hourly
+    counts and pair states, and removes nothing: readers then fold the newest
+    snapshot with the later batches only, so reading cost stops growing with
+    the number of batches.  Run it between stream runs.  Returns the batch id
+    covered, or None when there is nothing to fold.
+    """
+    if not path_exists(spark, os.path.join(out_dir, "pairs")):
+        return None
+    upto = spark.read.parquet(os.path.join(out_dir, "pairs")).agg(F.max("batch")).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, out_dir):
+        return upto
+    folds = {"deltas": _fold_deltas, "hourly": _fold_hourly, "pairs": _fold_pairs}
+    for name, fold in folds.items():
+        target = os.path.join(out_dir, "snapshots", name, f"upto={upto}")
+        fold(_read(spark, out_dir, name)).write.mode("overwrite").parquet(target)
+    return upto
 
 
 def deduplicated_events(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -117,25 +175,19 @@ def deduplicated_events(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def follower_deltas(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(followee_id, follows, unfollows, net)`` summed over all batches."""
-    return (_read(spark, out_dir, "deltas").groupBy("followee_id")
-            .agg(F.sum("follows").cast("bigint").alias("follows"),
-                 F.sum("unfollows").cast("bigint").alias("unfollows"))
+    return (_fold_deltas(_read(spark, out_dir, "deltas"))
             .withColumn("net", (F.col("follows") - F.col("unfollows")).cast("bigint")))
 
 
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(window_start, follows, unfollows)`` per event-time hour."""
-    return (_read(spark, out_dir, "hourly").groupBy("window_start")
-            .agg(F.sum("follows").cast("bigint").alias("follows"),
-                 F.sum("unfollows").cast("bigint").alias("unfollows")))
+    return _fold_hourly(_read(spark, out_dir, "hourly"))
 
 
 def follow_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """``(follower_id, followee_id, since)`` for pairs whose latest action is a follow."""
-    last = F.max(F.struct("event_time", "event_id", "kind")).alias("l")
-    return (_read(spark, out_dir, "pairs").groupBy("follower_id", "followee_id").agg(last)
-            .where(F.col("l.kind") == "follow")
-            .select("follower_id", "followee_id", F.col("l.event_time").alias("since")))
+    return (_fold_pairs(_read(spark, out_dir, "pairs")).where(F.col("kind") == "follow")
+            .select("follower_id", "followee_id", F.col("event_time").alias("since")))
 
 
 def run_watermarked_hourly(spark: SparkSession, source: str, out_dir: str,

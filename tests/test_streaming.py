@@ -56,6 +56,26 @@ def test_event_log_counts_each_event_once_across_batches_and_restarts(spark):
              for r in ES.follow_state(spark, out).collect()}
     assert state == {(11, 20): T(2), (14, 21): T(0, 30)}
 
+    # fold the batches so far into a snapshot, then keep streaming
+    assert ES.compact_event_log(spark, out) is not None
+    _land(spark, landing, "c", [
+        (7, 11, 20, "unfollow", T(1, 30), T(10), "ios"),
+        (8, 15, 21, "FOLLOW", T(3, 10), T(10, 1), "web"),
+        (2, 10, 20, "unfollow", T(3), T(10, 2), "ios"),
+    ])
+    ES.run_event_log(spark, landing, out, max_files_per_trigger=1)
+    deltas = {r["followee_id"]: (r["follows"], r["unfollows"], r["net"])
+              for r in ES.follower_deltas(spark, out).collect()}
+    assert deltas == {20: (2, 2, 0), 21: (2, 0, 2)}
+    hourly = {r["window_start"]: (r["follows"], r["unfollows"])
+              for r in ES.hourly_counts(spark, out).collect()}
+    assert hourly == {T(0): (1, 0), T(1): (1, 1), T(2): (1, 0), T(3): (1, 1)}
+    state = {(r["follower_id"], r["followee_id"]): r["since"]
+             for r in ES.follow_state(spark, out).collect()}
+    # the late unfollow of (11, 20) is older than its follow, so the follow stays
+    assert state == {(11, 20): T(2), (14, 21): T(0, 30), (15, 21): T(3, 10)}
+    assert sorted(r["event_id"] for r in ES.deduplicated_events(spark, out).collect()) == list(range(1, 9))
+
 
 def test_watermark_drops_events_later_than_an_hour(spark):
     root = tempfile.mkdtemp(prefix="wm-")
