@@ -26,7 +26,7 @@ SELECT event_date, count(*)::BIGINT AS events,
 FROM d GROUP BY 1
 """
 
-# Valid deduplicated events and each pair's latest one, shared by the references below.
+# Valid deduplicated events and each pair's latest one, shared by the SQL checks below.
 _LATEST = """
 WITH dedup AS (SELECT * FROM follow_events QUALIFY row_number() OVER (
                  PARTITION BY event_id ORDER BY ingest_time, follower_id, followee_id,
