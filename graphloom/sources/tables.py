@@ -51,6 +51,6 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     the parsers below only use it to report where a bad line came from.
     """
     return (spark.read.text(path)
-            .select(F.input_file_name().alias("file_path"),
+            .select(F.col("_metadata.file_path").alias("file_path"),
                     F.lit(None).cast("bigint").alias("line_no"),
                     F.col("value").alias("line")))
