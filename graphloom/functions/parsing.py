@@ -50,3 +50,14 @@ def normalized_action(c) -> Column:
     """'follow' or 'unfollow' after trimming and lower-casing, else NULL."""
     a = F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
     return F.when(a.isin("follow", "unfollow"), a)
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_start(ts) -> Column:
+    """The start of the UTC hour holding a timestamp, whatever the session time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / hour) * hour)

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.functions.parsing import normalized_action
+from graphloom.functions.parsing import normalized_action, utc_date
 
 EVENT_COLUMNS = ["event_id", "follower_id", "followee_id", "action", "event_time",
                  "ingest_time", "client"]
@@ -83,7 +83,7 @@ def late_event_report(events: DataFrame, late_after_seconds: int = 3600,
     first = (events.groupBy("event_id")
              .agg(F.min("ingest_time").alias("first_ingest"), F.min("event_time").alias("event_time")))
     delay_us = (F.unix_micros(F.col("first_ingest")) - F.unix_micros(F.col("event_time")))
-    return (first.select(F.to_date("event_time").alias("event_date"), delay_us.alias("delay_us"))
+    return (first.select(utc_date("event_time").alias("event_date"), delay_us.alias("delay_us"))
             .groupBy("event_date")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.sum((F.col("delay_us") > late_after_seconds * 1_000_000).cast("long")).alias("late"),

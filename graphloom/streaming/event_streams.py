@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from graphloom.operators.events import (
     EVENT_COLUMNS, dedup_events, latest_pair_state, valid_events,
 )
-from graphloom.functions.parsing import normalized_action
+from graphloom.functions.parsing import normalized_action, utc_hour_start
 from graphloom.session import work_dir
 from graphloom.sources.fs import path_exists, stream_reader_for
 from graphloom.sources.tables import table_path
@@ -84,7 +84,7 @@ class EventLogBatch:
         (fresh.groupBy("followee_id")
          .agg(F.sum(follows).alias("follows"), F.sum(unfollows).alias("unfollows"))
          .write.mode("overwrite").parquet(self._dir("deltas", batch_id)))
-        (fresh.groupBy(F.date_trunc("hour", "event_time").alias("window_start"))
+        (fresh.groupBy(utc_hour_start("event_time").alias("window_start"))
          .agg(F.sum(follows).alias("follows"), F.sum(unfollows).alias("unfollows"))
          .write.mode("overwrite").parquet(self._dir("hourly", batch_id)))
         (latest_pair_state(fresh)

@@ -29,3 +29,13 @@ def test_no_python_evaluation(spark, sf_mid):
 def test_top_followed_takes_top_n_without_a_global_sort(spark, sf_mid):
     plan = _plan(GJ.top_followed(spark, sf_mid))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_event_dates_do_not_depend_on_the_session_time_zone(spark, sf_mid):
+    utc = sorted(tuple(r) for r in EJ.late_event_report(spark, sf_mid).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = sorted(tuple(r) for r in EJ.late_event_report(spark, sf_mid).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
