@@ -46,6 +46,12 @@ def open_store(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri)
 
 
+def tasks(df: DataFrame) -> int:
+    """The session's number of shuffle partitions.  Asking for it outright keeps Spark from
+    joining partitions whose rows are few bytes but stand for much reading."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def url_key(url: Column) -> Column:
     """Sort key of a URL: ``com,example,www)/path``; an empty one for a null URL."""
     host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]*)", 1))
@@ -204,7 +210,7 @@ def find_captures(keys: DataFrame, directory: DataFrame, folder: str) -> DataFra
                 [("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]))
 
     wanted = keys.select(F.regexp_replace("key", r"[\t\r\n]", "%20").alias("key")).distinct()
-    return wanted.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(
+    return wanted.repartitionByRange(tasks(wanted), "key").sortWithinPartitions("key").mapInArrow(
         search, "archive string, offset bigint, length bigint")
 
 
@@ -236,7 +242,7 @@ def read_records(captures: DataFrame, folder: str, payloads: bool = True) -> Dat
                 del ranges[:n]
 
     kinds = {"int64": "bigint", "string": "string", "binary": "binary"}
-    return (captures.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+    return (captures.repartitionByRange(tasks(captures), "archive", "offset").sortWithinPartitions("archive", "offset")
             .mapInArrow(read, ", ".join(f"{n} {kinds[str(t)]}" for n, t in fields)))
 
 
