@@ -39,6 +39,8 @@ TILE_SETS = 1500
 #: Lists are compared many at a time, about so many sets in one group of rows.
 SETS_TOGETHER = 4000
 COUNTERS = 1 << 16
+#: Bytes of text cut into shingles at a time.
+HASHED = 8_000_000
 BINS = 256
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,27 +56,27 @@ def shingle_hashes(texts: pa.StringArray, words: int) -> tuple[np.ndarray, np.nd
     """The distinct shingles of each text as sorted 64-bit hashes in a row, and where
     each text's begin.  A text with fewer words is one shingle, one without none."""
     vocabulary, index, bounds = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
-    code = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in vocabulary.to_pylist()), np.uint64, len(vocabulary))
-    empty = pc.equal(pc.binary_length(vocabulary), 0).to_numpy(zero_copy_only=False)
-    real = ~empty[index]
-    row = np.repeat(np.arange(len(texts)), np.diff(bounds))[real]
-    code = code[index[real]]
-    count = np.bincount(row, minlength=len(texts))
-    # Position of each word from its text's end, to leave out shingles that run over it.
-    left = np.repeat(np.cumsum(count), count) - np.arange(len(code))
-    first = np.arange(len(code)) == np.repeat(np.cumsum(count) - count, count)
-    shingle = np.zeros(len(code), np.uint64)
+    code = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
+    empty = np.flatnonzero(pc.equal(pc.binary_length(vocabulary), 0).to_numpy(zero_copy_only=False))
+    if len(empty):
+        real = index != empty[0]
+        bounds = np.append(0, np.cumsum(real))[bounds]
+        index = index[real]
+    code = np.concatenate([code[index], np.zeros(words, np.uint64)])
+    # What begins at each word, as if the texts were one; only runs inside a text are used.
+    runs = np.zeros(len(index), np.uint64)
     for k in range(words):
-        ahead = np.zeros(len(code), np.uint64)
-        ahead[:len(code) - k] = code[k:]
-        shingle = np.where(left > k, _mix(shingle ^ ahead, k + 1), shingle)
-    starts = (left >= words) | first
-    row, shingle = row[starts], shingle[starts]
-    order = np.lexsort((shingle, row))
-    row, shingle = row[order], shingle[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (shingle[1:] != shingle[:-1])
-    return shingle[new], np.concatenate(([0], np.cumsum(np.bincount(row[new], minlength=len(texts)))))
+        runs = runs * _ODD + code[k:k + len(index)]
+    runs = _mix(runs)
+    found = []
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        if b - a >= words:
+            own = np.sort(runs[a:b - words + 1])
+            found.append(own[np.append(True, own[1:] != own[:-1])])
+        else:
+            whole = np.uint64(xxhash.xxh3_64_intdigest(code[a:b].tobytes()))
+            found.append(np.full(int(b > a), whole, np.uint64))
+    return np.concatenate(found), np.append(0, np.cumsum([len(f) for f in found]))
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -83,7 +85,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 
     def sets(batches):
         for batch in batches:
-            for some in portions(batch):
+            for some in portions(batch, limit=HASHED):
                 hashes, bounds = shingle_hashes(some.column("text"), words)
                 total = lambda h: np.diff(np.concatenate(([np.uint64(0)], np.cumsum(h)))[bounds]).view(np.int64)
                 short = (hashes >> np.uint64(32)).astype("<u4")

@@ -89,13 +89,13 @@ def smoothed(counts: DataFrame) -> DataFrame:
     out, level = None, cut(counts, "gram-counts")
     for size in range(ORDER, 0, -1):
         if size < ORDER:  # a shorter n-gram counts once for each character seen before it
-            level = level.groupBy("lang", (F.col("gram") % CLASSES ** size).alias("gram")).agg(
-                F.count("*").alias("n"))
+            level = cut(level.groupBy("lang", (F.col("gram") % CLASSES ** size).alias("gram")).agg(
+                F.count("*").alias("n")), "gram-counts")
         kinds = [F.sum((F.col("n") == k).cast("double")).alias(f"n{k}") for k in (1, 2, 3, 4)]
-        y = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+        y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
         cuts = level.groupBy("lang").agg(*kinds).select("lang", *[
-            F.coalesce(F.least(F.greatest(k - (k + 1) * y * F.col(f"n{k + 1}") / F.expr(f"nullif(n{k}, 0)"),
-                                          F.lit(0.1)), F.lit(k - 0.1)), F.lit(k * 0.5)).alias(f"d{k}")
+            F.least(F.greatest(F.coalesce(k - (k + 1) * y * F.try_divide(f"n{k + 1}", f"n{k}"), F.lit(k * 0.5)),
+                               F.lit(0.1)), F.lit(k - 0.1)).alias(f"d{k}")
             for k in (1, 2, 3)])
         cut_off = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
         grams = (level.join(F.broadcast(cuts), "lang").withColumn("cut", cut_off)
