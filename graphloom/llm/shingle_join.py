@@ -35,7 +35,7 @@ from graphloom.llm.words import portions, split_words
 from graphloom.operators.iteration import cut
 
 ORDERS = 3
-TILE_SETS = 1500
+TILE_SETS = 1000
 #: Lists are compared many at a time, about so many sets in one group of rows.
 SETS_TOGETHER = 4000
 COUNTERS = 1 << 16
@@ -150,7 +150,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         held = np.zeros((len(sets), step), np.float32)
         held[owner[own], token[own] - first] = 1
         out += held @ held.T
-    return out.astype(np.int64)
+    return out.astype(np.int32)
 
 
 def _lists(postings: DataFrame, extra=()) -> DataFrame:
@@ -171,13 +171,16 @@ def _dealt(members: DataFrame) -> DataFrame:
 
 
 def _compare(dealt: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to the rows of each (list, a, b)."""
+    """Apply ``function`` to the rows of many (list, a, b) at once: it gets them sorted by
+    list and then by size ``n``, and where each list begins."""
     groups = max(1, dealt.count() // SETS_TOGETHER)
 
     def together(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [function(part) for _, part in rows.groupby(["list", "a", "b"], sort=False) if len(part) > 1]
-        found = [f for f in found if len(f)]
-        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []})
+        rows = rows.sort_values(["list", "a", "b", "n"], ignore_index=True)
+        keys = rows[["list", "a", "b"]].to_numpy()
+        new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
+        a, b = function(rows, np.append(np.flatnonzero(new), len(rows)))
+        return pd.DataFrame({"a": a, "b": b})
 
     return (dealt.withColumn("group", F.pmod(F.xxhash64("list", "a", "b"), F.lit(groups)))
             .groupBy("group").applyInPandas(together, schema))
@@ -229,21 +232,22 @@ def similar_groups(docs: DataFrame, words: int = 3, threshold: str = "0.9", id_c
 
     postings = cut(single.select("id", "shingles").mapInArrow(post, f"list bigint, id {kind}, first boolean"), "postings")
 
-    def linked(rows: pd.DataFrame) -> pd.DataFrame:
-        own = [np.frombuffer(s, "<u4") for s in rows["shingles"]]
-        n, ids = np.array([len(s) for s in own]), rows["id"].to_numpy()
-        common = overlaps(own)
-        i, j = np.nonzero(np.triu(common * share.denominator >= share.numerator * (n[:, None] + n - common), 1))
-        order = np.argsort(ids, kind="stable")
-        place = np.empty(len(ids), np.int64)
-        place[order] = np.arange(len(ids))
-        root = ids[order][forest(place[i], place[j], len(ids))[place]]
-        return pd.DataFrame({"a": ids, "b": root})[ids != root]
+    def linked(rows, bounds):
+        """Each set with the first one that it is connected to within a list."""
+        own, ids, n = [np.frombuffer(s, "<u4") for s in rows["shingles"]], rows["id"].to_numpy(), rows["n"].to_numpy(np.int32)
+        first = np.arange(len(ids))
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if b - a > 1:
+                common, size = overlaps(own[a:b]), n[a:b]
+                i, j = np.nonzero(np.triu(common * share.denominator >= share.numerator * (size[:, None] + size - common), 1))
+                first[a:b] = a + forest(i, j, b - a)
+        apart = ids != ids[first]
+        return ids[apart], ids[first][apart]
 
     links_schema = f"a {kind}, b {kind}"
     firsts = postings.where("first")
     near = firsts.join(_lists(firsts).select("list", "size"), "list").select("list", "size", "id")
-    full = single.select("id", "shingles")
+    full = single.select("id", "n", "shingles")
     links = cut(_compare(cut(_dealt(near).join(full, "id"), "first-lists"), linked, links_schema).distinct(), "links")
     groups = connected_components(links)
 
@@ -271,25 +275,29 @@ def similar_groups(docs: DataFrame, words: int = 3, threshold: str = "0.9", id_c
     marked = single.join(in_rest, F.col("id") == F.col("a"), "left_semi").select("id", "n", "shingles").mapInArrow(
         describe, f"id {kind}, n bigint, marks binary")
 
-    def candidates(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("n", kind="stable")
+    def candidates(rows, bounds):
+        """Pairs within a list that aren't in one group and pass all filters."""
         n, ids, group = (rows[c].to_numpy() for c in ("n", "id", "component"))
         marks = np.stack([np.frombuffer(m, np.uint8) for m in rows["marks"]])
         bins, prefixes = marks[:, :BINS].astype(np.int16), marks[:, BINS:].reshape(len(rows), ORDERS - 1, -1)
-        a, b = [], []
-        for i in range(len(rows) - 1):
-            # Longer sets are left out once i can't have enough of their shingles.
-            j = np.arange(i + 1, np.searchsorted(n, n[i] * share.denominator // share.numerator, "right"))
-            j = j[group[j] != group[i]]
+        behind = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(rows)) - 1
+        a, b = [ids[:0]], [ids[:0]]
+        for ahead in range(1, behind.max() + 1):
+            i = np.flatnonzero(behind >= ahead)
+            j = i + ahead
+            # A much longer set can't have enough in common.
+            fit = (n[i] * share.denominator >= n[j] * share.numerator) & (group[i] != group[j])
+            i, j = i[fit], j[fit]
             for k in range(ORDERS - 1):
-                j = j[(prefixes[j, k] & prefixes[i, k]).any(axis=1)]
-            apart = np.abs(bins[j] - bins[i]).sum(axis=1)
+                met = (prefixes[i, k] & prefixes[j, k]).any(axis=1)
+                i, j = i[met], j[met]
+            apart = np.abs(bins[i] - bins[j]).sum(axis=1)
             # Common shingles are at most half of what the sizes leave beside the difference.
             most = (n[i] + n[j] - apart) // 2
-            j = j[most * share.denominator >= share.numerator * (n[i] + n[j] - most)]
-            a += [ids[i]] * len(j)
-            b += list(ids[j])
-        return pd.DataFrame({"a": a, "b": b})
+            near = most * share.denominator >= share.numerator * (n[i] + n[j] - most)
+            a.append(ids[i[near]])
+            b.append(ids[j[near]])
+        return np.concatenate(a), np.concatenate(b)
 
     pairs = cut(_compare(cut(_dealt(rest).join(marked, "id"), "lists"), candidates, links_schema)
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "candidates")
