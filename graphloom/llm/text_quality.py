@@ -172,7 +172,8 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                          F.col(lang_col).cast("string").alias("lang"))
     ids = trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
-    is_trusted = chosen.join(ids, F.col("id") == F.col("trusted_id"), "left_semi")
+    # The ids grow with the corpus: merged at every size, never sent to all tasks.
+    is_trusted = chosen.join(ids.hint("merge"), F.col("id") == F.col("trusted_id"), "left_semi")
     costs = learn_costs(is_trusted.where("lang is not null and text is not null").select("text", "lang"))
     if not costs:
         full = F.coalesce(F.length(F.regexp_replace("text", r"\s+", "")), F.lit(0)) > 0
