@@ -9,13 +9,15 @@ shingles last, by the counts of a table of hashed shingles.
 Only the groups matter, not each pair in them, which keeps large groups cheap:
 
 1. equal sets are compared once;
-2. sets with the same first shingle under one of the orders are compared with each
-   other directly.  That joins nearly all that belongs together;
+2. sets with the same smallest shingle by one of several hashes are compared with each
+   other directly.  That joins nearly all that belongs together, at a cost in proportion
+   to the sets: long lists are cut into tiles, each time others;
 3. for the rest, lists of sets with a common prefix shingle are searched for
    candidates that aren't in one group yet.  Those pass the filters of the other
    orders, of length and of a histogram of their shingles before they are verified.
 
-Long lists are dealt into tiles of bounded size, and pairs of tiles are compared.
+In the last step, long lists are dealt into tiles too, and all pairs of tiles are
+compared.
 """
 
 from __future__ import annotations
@@ -159,15 +161,17 @@ def _lists(postings: DataFrame, extra=()) -> DataFrame:
             .where("size > 1").groupBy("size", "members").agg(F.min("list").alias("list"), *[F.first(c).alias(c) for c in ("low", "high") if extra]))
 
 
-def _dealt(members: DataFrame) -> DataFrame:
-    """Deal the lists in ``members`` (with ``list`` and its ``size``) into tiles, repeat
-    each row for every pair its tile is in, and put many small pairs in one group."""
+def _dealt(members: DataFrame, across: bool) -> DataFrame:
+    """Deal the lists in ``members`` (with ``list`` and its ``size``) into tiles ``(a, b)``.
+    With ``across``, each row is repeated for every pair of tiles that its own is in."""
     tiles = F.ceil(F.col("size") / TILE_SETS).cast("int")
-    tile, other = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"), F.col("other")
-    rows = (members.withColumn("tiles", tiles).withColumn("tile", tile)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .withColumn("a", F.least("tile", other)).withColumn("b", F.greatest("tile", other)))
-    return rows.drop("tiles", "tile", "other")
+    rows = members.withColumn("tiles", tiles).withColumn("a", F.pmod(F.xxhash64("list", "id"), F.col("tiles")).cast("int"))
+    if not across:
+        return rows.withColumn("b", F.col("a")).drop("tiles")
+    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return (rows.withColumnRenamed("a", "tile").withColumn("other", other)
+            .withColumn("a", F.least("tile", "other")).withColumn("b", F.greatest("tile", "other"))
+            .drop("tiles", "tile", "other"))
 
 
 def _compare(dealt: DataFrame, function, schema: str) -> DataFrame:
@@ -215,14 +219,14 @@ def similar_groups(docs: DataFrame, words: int = 3, threshold: str = "0.9", id_c
     single = sets.where("n > 0 and id is not null").join(copies, F.col("id") == F.col("a"), "left_anti")
 
     def post(batches):
-        """(list, id, first): a list for each prefix shingle under the first order, and
-        for the very first one under each order."""
+        """(list, id, first): a list for each prefix shingle under the first order, and one
+        for the smallest shingle by each of several hashes."""
         for batch in batches:
             lists, rows, firsts = [], [], []
             for row, data in enumerate(batch.column("shingles").to_pylist()):
                 own = np.frombuffer(data, "<u4")
                 prefix = _prefix(own, levels, 0, len(own) - need(len(own)) + 1).astype(np.int64)
-                first = [(k << 32) + int(own[_ranks(own, levels, k).argmin()]) for k in range(ORDERS)]
+                first = [(k << 32) + int(own[_mix(own.astype(np.uint64), 50 + k).argmin()]) for k in range(ORDERS)]
                 lists += [prefix, first]
                 rows += [row] * (len(prefix) + ORDERS)
                 firsts += [False] * len(prefix) + [True] * ORDERS
@@ -248,7 +252,7 @@ def similar_groups(docs: DataFrame, words: int = 3, threshold: str = "0.9", id_c
     firsts = postings.where("first")
     near = firsts.join(_lists(firsts).select("list", "size"), "list").select("list", "size", "id")
     full = single.select("id", "n", "shingles")
-    links = cut(_compare(cut(_dealt(near).join(full, "id"), "first-lists"), linked, links_schema).distinct(), "links")
+    links = cut(_compare(cut(_dealt(near, across=False).join(full, "id"), "first-lists"), linked, links_schema).distinct(), "links")
     groups = connected_components(links)
 
     # Lists whose sets aren't all in one group yet.
@@ -299,7 +303,7 @@ def similar_groups(docs: DataFrame, words: int = 3, threshold: str = "0.9", id_c
             b.append(ids[j[near]])
         return np.concatenate(a), np.concatenate(b)
 
-    pairs = cut(_compare(cut(_dealt(rest).join(marked, "id"), "lists"), candidates, links_schema)
+    pairs = cut(_compare(cut(_dealt(rest, across=True).join(marked, "id"), "lists"), candidates, links_schema)
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "candidates")
 
     def verify(batches):
