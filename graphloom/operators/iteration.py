@@ -11,12 +11,18 @@ the re-read table carries file statistics for adaptive planning.  Only scalars
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 
 from graphloom.session import work_dir
+from graphloom.sources.fs import delete_folder
+
+#: Folders of the tables cut since the innermost :func:`settled` began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def cut(df: DataFrame, name: str = "state") -> DataFrame:
@@ -41,8 +47,29 @@ def cut_observed(df: DataFrame, name: str = "state", keep: list[str] | None = No
     if keep is not None:
         observed = observed.select(*keep)
     observed.write.mode("errorifexists").parquet(path)
+    if _made.get() is not None:
+        _made.get().append(path)
     values = dict(obs.get) if obs is not None else {}
-    return spark.read.parquet(path), values
+    return spark.read.schema(observed.schema).parquet(path), values
+
+
+def settled(build: Callable[[], DataFrame], name: str = "result") -> DataFrame:
+    """Write what ``build`` returns as a table, then delete the tables that were cut on
+    the way to it, so a loop leaves only its result behind.  After a failure nothing is
+    deleted."""
+    before = _made.set([])
+    try:
+        result = build()
+        folders = _made.get()
+        path = work_dir(result.sparkSession, name)
+        result.write.mode("errorifexists").parquet(path)
+    finally:
+        _made.reset(before)
+    if _made.get() is not None:
+        _made.get().append(path)
+    for folder in folders:
+        delete_folder(result.sparkSession, folder)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
 
 
 @contextmanager
