@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.operators.iteration import cut, cut_observed
+from graphloom.operators.iteration import cut, cut_observed, settled
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,6 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared checkpoint folder every round; only the number of changes reaches the
     driver.  Ids may not be null.
     """
+    return settled(lambda: _components(links), "components")
+
+
+def _components(links: DataFrame) -> DataFrame:
     arcs = cut(links.select("a", "b").where("a != b")
                .select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
                .select("col.*").distinct(), "arcs")

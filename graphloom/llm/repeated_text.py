@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.suffix_sort import BREAK, SHIFT, sort_suffixes
 from graphloom.llm.words import portions
-from graphloom.operators.iteration import cut
+from graphloom.operators.iteration import cut, settled
 
 #: Bytes of text hashed at a time, sorted in one shard on average, and the most
 #: different segments of an anchor that are sorted together.
@@ -99,28 +99,8 @@ def _runs(starts: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[np.append(0, gaps + 1)].tolist(), (starts[np.append(gaps, len(starts) - 1)] + 1).tolist()))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
-                   with_text: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
-
-    Texts are taken as UTF-8 bytes.  Strings never cross documents, may overlap, and are
-    judged on the texts as given.
-
-    Returns one row per row of ``docs``: ``id_col``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (removed runs), ``kept_sha256`` (of the bytes left, joined), ``spans``
-    (of the removed runs, as ``[from, to)``), if asked for ``kept_text``, in which
-    characters that were cut through are replaced, and the columns named in ``carry``.
-    A null text is an empty one, and repeated rows are documents of their own whatever
-    their ids, so they remove each other.  An empty table gives no rows.  Other columns
-    are ignored.
-    """
-    # With the text's hash, rows that share an id or have none are told apart; rows equal
-    # in both get equal results anyway.
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")).alias("row"),
-                       text.alias("text"), F.struct(F.lit(1), *carry).alias("carried"))
-    row_type, carried_type = (rows.schema[c].dataType.simpleString() for c in ("row", "carried"))
-
+def _repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+    """What repeats in the texts of ``(row, text)``: ``(row, found)`` with all spans."""
     def segment(batches):
         for batch in batches:
             for some in portions(batch, limit=HASHED):
@@ -138,9 +118,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                     yield pa.RecordBatch.from_arrays(out, ["anchor", "same", "row", "first", "end", "own"])
 
     segments = cut(rows.select("row", "text").where(F.octet_length("text") >= length).mapInArrow(
-        segment, f"anchor bigint, same bigint, row {row_type}, first bigint, end bigint, own boolean"), "segments")
-    kinds = segments.groupBy("anchor", "same").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "first", "end", "own")).alias("one"))
+        segment, f"anchor bigint, same bigint, row {rows.schema['row'].dataType.simpleString()}, first bigint, end bigint, own boolean"), "segments")
+    kinds = cut(segments.groupBy("anchor", "same").agg(
+        F.count("*").alias("times"), F.min(F.struct("row", "first", "end", "own")).alias("one")), "all-kinds")
     counted = kinds.groupBy("anchor").agg(F.count("*").alias("size"), F.sum("times").alias("total"),
                                           F.max("one.own").alias("any_own"))
     counted = cut(counted.where("total > 1 or any_own"), "shared-anchors")
@@ -182,10 +162,35 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     whole = kinds.where("times > 1").select("anchor", "same", F.lit(0).cast("bigint").alias("a"),
                                             (F.col("one.end") - F.col("one.first")).alias("b"))
     repeated = cut(partial.unionAll(whole), "repeated-starts")
-    spans = (segments.join(repeated, ["anchor", "same"])
+    return (segments.join(repeated, ["anchor", "same"])
              .groupBy("row").agg(F.collect_set(F.struct((F.col("first") + F.col("a")).alias("a"),
                                                          (F.col("first") + F.col("b") + length - 1).alias("b"))).alias("found")))
 
+
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
+                   with_text: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
+
+    Texts are taken as UTF-8 bytes.  Strings never cross documents, may overlap, and are
+    judged on the texts as given.
+
+    Returns one row per row of ``docs``: ``id_col``, ``n_bytes``, ``n_removed``,
+    ``n_spans`` (removed runs), ``kept_sha256`` (of the bytes left, joined), ``spans``
+    (of the removed runs, as ``[from, to)``), if asked for ``kept_text``, in which
+    characters that were cut through are replaced, and the columns named in ``carry``.
+    A null text is an empty one, and repeated rows are documents of their own whatever
+    their ids, so they remove each other.  An empty table gives no rows.  Other columns
+    are ignored.
+    """
+    # With the text's hash, rows that share an id or have none are told apart; rows equal
+    # in both get equal results anyway.
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash")).alias("row"),
+                       text.alias("text"), F.struct(F.lit(1), *carry).alias("carried"))
+    row_type, carried_type = (rows.schema[c].dataType.simpleString() for c in ("row", "carried"))
+
+    spans = settled(lambda: _repeated_spans(rows.select("row", "text"), length), "repeated-spans")
+
     def remove(batches):
         for batch in batches:
             for some in portions(batch):

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.tokens import encode_texts
 from graphloom.llm.words import portions
-from graphloom.operators.iteration import cut
+from graphloom.operators.iteration import cut, settled
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
@@ -123,6 +123,10 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     ``end_id`` alone; repeated rows are packed once each; an empty table gives no
     rows.  Other columns are ignored.
     """
+    return settled(lambda: _pack(docs, tokenizer_path, capacity, end_id, id_col, text_col), "packed-pieces")
+
+
+def _pack(docs, tokenizer_path, capacity, end_id, id_col, text_col) -> DataFrame:
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = cut(tokenized_pieces(docs, path, capacity, end_id, id_col, text_col), "pieces")
     # A written row keeps its place: the partition in the high bits, the row in the low ones.

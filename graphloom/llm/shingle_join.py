@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.components import connected_components, forest
 from graphloom.llm.words import portions, split_words
-from graphloom.operators.iteration import cut
+from graphloom.operators.iteration import cut, settled
 
 ORDERS = 3
 TILE_SETS = 1000
@@ -204,6 +204,10 @@ def similar_groups(docs: DataFrame, words: int = 3, threshold: str = "0.9", id_c
     document with the links of each.  An empty table gives no rows.  Other columns
     are ignored.
     """
+    return settled(lambda: _groups(docs, words, threshold, id_col, text_col), "similar-groups")
+
+
+def _groups(docs, words, threshold, id_col, text_col) -> DataFrame:
     share = Fraction(threshold)
     need = lambda n: -(-n * share.numerator // share.denominator)  # common shingles at least
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphloom.operators.iteration import cut
+from graphloom.operators.iteration import cut, settled
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed
 #: and carriage return.
@@ -71,6 +71,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows count as documents of their own; an empty table gives no rows.  Other
     columns are ignored.
     """
+    return settled(lambda: _mix(docs, id_col, text_col, source_col, weights, max_repeats, seed), "source-mix")
+
+
+def _mix(docs, id_col, text_col, source_col, weights, max_repeats, seed) -> DataFrame:
     sized = cut(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                             word_count(F.col(text_col)).alias("size")), "document-sizes")
     # The high bits of monotonically_increasing_id number the partition and the low

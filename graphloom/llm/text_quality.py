@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.llm.words import character_events, portions, split_words, sum_by_text
-from graphloom.operators.iteration import cut
+from graphloom.operators.iteration import cut, settled
 
 ORDER, CLASSES = 4, 32
 #: Classes: 0 is white space, 1 to 26 are a to z, then other letters, digits, marks
@@ -169,6 +169,10 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
     Without any trusted text all documents with characters are kept, their figures
     null.  An empty table gives no rows.  Other columns are ignored.
     """
+    return settled(lambda: _classify(docs, trusted_ids, id_col, text_col, lang_col, quantile), "text-quality")
+
+
+def _classify(docs, trusted_ids, id_col, text_col, lang_col, quantile) -> DataFrame:
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                          F.col(lang_col).cast("string").alias("lang"))
     ids = trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.llm.components import connected_components, forest
-from graphloom.operators.iteration import cut
+from graphloom.operators.iteration import cut, settled
 
 TILE_ROWS = 2000
 #: The principal axes are fitted on so many numbers at most.  Any axes give the same
@@ -78,6 +78,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, id_col: str = "vec
     result; a null id links with nothing and is its own (null) component.  An empty
     table gives no rows.  Other columns are ignored.
     """
+    return settled(lambda: _link(vectors, threshold, id_col, vector_col, label_col), "vector-groups")
+
+
+def _link(vectors, threshold, id_col, vector_col, label_col) -> DataFrame:
     given = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"),
                            F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
