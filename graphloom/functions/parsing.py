@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text shape of an integer field: optional sign, then ASCII digits.
-BIGINT_TEXT = r"^[+-]?[0-9]+$"
+# Text shape of an integer field: optional sign, then ASCII digits.  (``$`` would also
+# match before a line end.)
+BIGINT_TEXT = r"\A[+-]?[0-9]+\z"
 # Text shape of a decimal field: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # The value files use for "no distance" (the largest signed 64-bit integer).
 UNREACHABLE = 9223372036854775807
 

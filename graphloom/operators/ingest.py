@@ -9,9 +9,11 @@ Table layout under ``table_dir``::
 A run takes the lines of files not yet in ``ingested``, derives the batch key
 from that set of paths (a hash aggregated in Spark, so it is the same when a
 crashed run is repeated), and writes the three outputs of the batch with
-overwrite into the batch's own folders, the manifest last.  A rerun after a
-crash therefore rewrites the same batch instead of appending twice, and a rerun
-after success finds no new files.  Existing data is never rewritten.
+overwrite into the batch's own folders, the manifest last.  The complete
+manifest is the commit: readers take only batches that have one, so what a stopped
+run has left is ignored, also if the next run finds more files and makes another
+batch of them.  A rerun after success finds no new files, and committed data is
+never rewritten.
 """
 
 from __future__ import annotations
@@ -21,20 +23,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.sources.fs import complete_folders
 from graphloom.sources.text_lines import parse_edge_lines
 
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+EDGE_SCHEMA = "follower_id bigint, followee_id bigint"
 
 
 def read_edge_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return (spark.read.parquet(os.path.join(table_dir, "edges"))
-            .select("follower_id", "followee_id"))
+    """The edges of the base table and of every committed batch."""
+    written = complete_folders(spark, os.path.join(table_dir, "edges"))
+    committed = {"base", *complete_folders(spark, os.path.join(table_dir, "ingested"))}
+    paths = [path for key, path in sorted(written.items()) if key in committed]
+    return spark.read.schema(EDGE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], EDGE_SCHEMA)
 
 
 def ingest_edge_lines(spark: SparkSession, table_dir: str, lines: DataFrame,
@@ -46,13 +46,14 @@ def ingest_edge_lines(spark: SparkSession, table_dir: str, lines: DataFrame,
     """
     edges_dir = os.path.join(table_dir, "edges")
     manifest_dir = os.path.join(table_dir, "ingested")
-    if initial is not None and not _exists(spark, os.path.join(edges_dir, "batch=base")):
+    if initial is not None and "base" not in complete_folders(spark, edges_dir):
         initial.select("follower_id", "followee_id").write.mode("overwrite").parquet(
             os.path.join(edges_dir, "batch=base"))
 
     new_lines = lines
-    if _exists(spark, manifest_dir):
-        done = spark.read.parquet(manifest_dir).select("file_path")
+    manifests = complete_folders(spark, manifest_dir)
+    if manifests:
+        done = spark.read.schema("file_path string").parquet(*manifests.values())
         new_lines = lines.join(done, "file_path", "left_anti")
 
     files = new_lines.select("file_path").distinct()

@@ -24,8 +24,7 @@ def read_count_files(spark: SparkSession, data_dir: str,
                      rejects_dir: str | None = None) -> DataFrame:
     """Typed rows of ``id,count`` and ``(id,count)`` lines; others set aside."""
     parsed = parse_count_lines(read_lines(spark, data_dir, "count_lines"))
-    if rejects_dir:
-        malformed(parsed).write.mode("overwrite").parquet(rejects_dir)
+    malformed(parsed).write.mode("overwrite").parquet(rejects_dir or work_dir(spark, "malformed_lines"))
     return well_formed(parsed, "file_path", "line_no", "id", "followers")
 
 
@@ -92,7 +91,7 @@ def kmeans_count_files(spark: SparkSession, data_dir: str, k: int = KMEANS_K,
     out = out_dir or work_dir(spark, "kmeans_count_files")
     points = read_count_files(spark, data_dir, rejects_dir=f"{out}/rejects")
     skipped = spark.read.parquet(f"{out}/rejects").count()
-    log.info("kmeans_count_files: skipped %d malformed count lines", skipped)
+    log.warning("kmeans_count_files: skipped %d malformed count lines", skipped)
     return _fit_frame(spark, points, "followers", f"{out}/rounds", k=k, tol=KMEANS_TOL,
                       max_iter=KMEANS_MAX_ITER)
 

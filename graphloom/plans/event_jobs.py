@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import events as EV
 from graphloom.operators.graph import follower_counts
+from graphloom.session import work_dir
+from graphloom.sources.fs import complete_folders
 from graphloom.sources.tables import read_follow_events, read_table
 
 
@@ -38,11 +40,21 @@ WITH dedup AS (SELECT * FROM follow_events QUALIFY row_number() OVER (
 """
 
 
-def merge_follow_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edge table after applying the events: touched pairs take their latest
-    action, other rows stay as crawled."""
-    edges = read_table(spark, data_dir, "follow_edges", ["follower_id", "followee_id"])
-    return EV.merge_events_into_edges(edges, read_follow_events(spark, data_dir))
+def merge_follow_events(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the events into the edge table of ``table_dir``: touched pairs take their
+    latest action, other rows stay as crawled.
+
+    The table begins as ``follow_edges``.  Each run writes a new version of it, which
+    takes the old one's place once it is complete; a stopped run leaves the old one.
+    Merging the same events again changes nothing.
+    """
+    table = table_dir or work_dir(spark, "merged_follow_edges")
+    versions = {int(v): path for v, path in complete_folders(spark, table, "version").items()}
+    edges = (spark.read.schema("follower_id bigint, followee_id bigint").parquet(versions[max(versions)]) if versions
+             else read_table(spark, data_dir, "follow_edges", ["follower_id", "followee_id"]))
+    path = f"{table}/version={max(versions, default=0) + 1}"
+    EV.merge_events_into_edges(edges, read_follow_events(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema("follower_id bigint, followee_id bigint").parquet(path)
 
 
 MERGE_FOLLOW_EVENTS_SQL = _LATEST + """
@@ -55,7 +67,8 @@ UNION ALL SELECT follower_id, followee_id FROM latest WHERE kind = 'follow'
 
 def current_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follower counts of the merged edge table."""
-    merged = merge_follow_events(spark, data_dir)
+    edges = read_table(spark, data_dir, "follow_edges", ["follower_id", "followee_id"])
+    merged = EV.merge_events_into_edges(edges, read_follow_events(spark, data_dir))
     return follower_counts(merged.select(F.col("follower_id").alias("src"),
                                          F.col("followee_id").alias("dst"))).select(
         "id", F.col("followers").cast("bigint"))

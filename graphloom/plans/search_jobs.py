@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import paths as P
 from graphloom.operators.graph import adjacency_to_edges
+from graphloom.operators.iteration import settled
 from graphloom.plans.params import H0, H1, H2
 from graphloom.session import work_dir
 from graphloom.sources.tables import read_lines
@@ -34,10 +35,9 @@ def _search_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_adjacency_files(spark: SparkSession, data_dir: str,
                          rejects_dir: str | None = None) -> DataFrame:
     """Typed rows of well-formed ``v:n1,n2`` lines; malformed lines are written
-    aside to ``rejects_dir`` when given."""
+    aside to ``rejects_dir``, by default a new work folder."""
     parsed = parse_adjacency_lines(read_lines(spark, data_dir, "adjacency_lines"))
-    if rejects_dir:
-        malformed(parsed).write.mode("overwrite").parquet(rejects_dir)
+    malformed(parsed).write.mode("overwrite").parquet(rejects_dir or work_dir(spark, "malformed_lines"))
     return well_formed(parsed, "file_path", "line_no", "id", "neighbors")
 
 
@@ -45,8 +45,7 @@ def read_search_state(spark: SparkSession, data_dir: str,
                       rejects_dir: str | None = None) -> DataFrame:
     """Typed rows of well-formed ``v:n1,n2:dist`` lines (dist NULL = no bound)."""
     parsed = parse_search_state_lines(read_lines(spark, data_dir, "search_state_lines"))
-    if rejects_dir:
-        malformed(parsed).write.mode("overwrite").parquet(rejects_dir)
+    malformed(parsed).write.mode("overwrite").parquet(rejects_dir or work_dir(spark, "malformed_lines"))
     return well_formed(parsed, "file_path", "line_no", "id", "neighbors", "dist")
 
 
@@ -61,13 +60,14 @@ def shortest_paths(spark: SparkSession, data_dir: str, source: int = H0,
     improves; the final state is written as ``v:n1,n2:dist`` lines."""
     parsed = parse_adjacency_lines(read_lines(spark, data_dir, "adjacency_lines"))
     bad = malformed(parsed).count()
-    log.info("shortest_paths: ignored %d malformed adjacency lines", bad)
+    log.warning("shortest_paths: ignored %d malformed adjacency lines", bad)
     adj = well_formed(parsed, "id", "neighbors")
-    dist = P.shortest_paths(adj, source)
-    state = P.merged_adjacency(adj).join(dist, "id", "left")
-    out = state_dir or work_dir(spark, "shortest_paths_state")
-    write_lines(adjacency_lines(state, "dist"), out)
-    return spark.read.text(out).transform(_distances_from_state_text)
+    dist = settled(lambda: P.shortest_paths(adj, source), "distances")
+    # Each line gets its vertex's distance; a vertex without a line gets an empty one.
+    state = adj.join(dist, "id", "right").withColumn(
+        "neighbors", F.coalesce("neighbors", F.array().cast("array<bigint>")))
+    write_lines(adjacency_lines(state, "dist"), state_dir or work_dir(spark, "shortest_paths_state"))
+    return dist
 
 
 def _distances_from_state_text(text: DataFrame) -> DataFrame:

@@ -12,6 +12,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def complete_folders(spark: SparkSession, folder: str, label: str = "batch") -> dict[str, str]:
+    """Value -> path of the folders ``<label>=<value>`` whose write has ended.
+
+    A write that was stopped leaves a folder without its success marker."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    names = [f.getPath().getName() for f in fs.listStatus(root)]
+    found = {n.partition("=")[2]: f"{folder.rstrip('/')}/{n}" for n in names if n.startswith(f"{label}=")}
+    return {v: p for v, p in found.items() if path_exists(spark, f"{p}/_SUCCESS")}
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has made itself."""
     jvm = spark.sparkContext._jvm

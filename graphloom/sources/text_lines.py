@@ -97,7 +97,7 @@ def parse_search_state_lines(lines: DataFrame) -> DataFrame:
     tokens = _non_empty(split_fields(F.get(parts, 1), ","))
     vid = parse_bigint(F.get(parts, 0))
     dist_text = F.get(parts, 2)
-    dist = F.when(dist_text.rlike(r"^\+?[0-9]+$"), dist_text.try_cast("bigint"))
+    dist = F.when(dist_text.rlike(r"\A\+?[0-9]+\z"), dist_text.try_cast("bigint"))
     ok = F.coalesce(((n == 2) | ((n == 3) & dist.isNotNull()))
                     & vid.isNotNull() & _token_list_ok(tokens), F.lit(False))
     return lines.select(

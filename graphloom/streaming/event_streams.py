@@ -36,11 +36,17 @@ from graphloom.operators.events import (
 )
 from graphloom.functions.parsing import normalized_action, utc_hour_start
 from graphloom.session import work_dir
-from graphloom.sources.fs import path_exists, stream_reader_for
+from graphloom.sources.fs import complete_folders, stream_reader_for
 from graphloom.sources.tables import table_path
 
 EVENT_SCHEMA = ("event_id bigint, follower_id bigint, followee_id bigint, action string, "
                 "event_time timestamp, ingest_time timestamp, client string")
+OUTPUT_SCHEMAS = {
+    "events": EVENT_SCHEMA,
+    "deltas": "followee_id bigint, follows bigint, unfollows bigint",
+    "hourly": "window_start timestamp, follows bigint, unfollows bigint",
+    "pairs": "follower_id bigint, followee_id bigint, kind string, event_time timestamp, event_id bigint",
+}
 
 
 def event_stream(spark: SparkSession, source: str,
@@ -53,6 +59,13 @@ def event_stream(spark: SparkSession, source: str,
     return reader.parquet(folder)
 
 
+def complete_batches(spark: SparkSession, out_dir: str, name: str) -> dict[int, str]:
+    """Folders of an output by batch, for the batches whose outputs are all written.
+    ``pairs`` is written last; a batch stopped before that is left to its replay."""
+    done = complete_folders(spark, os.path.join(out_dir, "pairs"))
+    return {int(b): os.path.join(out_dir, name, f"batch={b}") for b in sorted(done, key=int)}
+
+
 class EventLogBatch:
     """The ``foreachBatch`` function of :func:`run_event_log`."""
 
@@ -65,16 +78,12 @@ class EventLogBatch:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earliest = dedup_events(batch)
-        log_dir = os.path.join(self.out_dir, "events")
         new = earliest
-        if path_exists(spark, log_dir):
+        before = [path for batch, path in complete_batches(spark, self.out_dir, "events").items() if batch < batch_id]
+        if before:
             bounds = earliest.agg(F.min("event_id"), F.max("event_id")).first()
-            if bounds[0] is None:
-                return
-            seen = (spark.read.parquet(log_dir)
-                    .where((F.col("batch") < batch_id)
-                           & F.col("event_id").between(bounds[0], bounds[1]))
-                    .select("event_id"))
+            seen = (spark.read.schema("event_id bigint").parquet(*before)
+                    .where(F.col("event_id").between(bounds[0], bounds[1])))
             new = earliest.join(seen, "event_id", "left_anti")
         new.write.mode("overwrite").parquet(self._dir("events", batch_id))
 
@@ -109,22 +118,18 @@ def run_event_log(spark: SparkSession, source: str, out_dir: str,
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
     """The batch id the newest complete snapshot covers, or None (its pair
     states are written last, so they mark a snapshot as complete)."""
-    pairs = os.path.join(out_dir, "snapshots", "pairs")
-    if not path_exists(spark, pairs):
-        return None
-    row = spark.read.parquet(pairs).agg(F.max("upto")).first()
-    return row[0]
+    return max(map(int, complete_folders(spark, os.path.join(out_dir, "snapshots", "pairs"), "upto")), default=None)
 
 
 def _read(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Per-batch partials of ``name``, starting from the newest snapshot if any."""
+    """Partials of ``name`` of all complete batches, starting from the newest snapshot
+    if any."""
     upto = _latest_snapshot(spark, out_dir) if name != "events" else None
-    parts = spark.read.parquet(os.path.join(out_dir, name))
-    if upto is None:
-        return parts.drop("batch")
-    snap = (spark.read.parquet(os.path.join(out_dir, "snapshots", name))
-            .where(F.col("upto") == upto).drop("upto"))
-    return snap.unionByName(parts.where(F.col("batch") > upto).drop("batch"))
+    paths = [path for batch, path in complete_batches(spark, out_dir, name).items() if upto is None or batch > upto]
+    if upto is not None:
+        paths.append(os.path.join(out_dir, "snapshots", name, f"upto={upto}"))
+    schema = OUTPUT_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def _fold_deltas(parts: DataFrame) -> DataFrame:
@@ -156,9 +161,7 @@ def compact_event_log(spark: SparkSession, out_dir: str) -> int | None:
     the number of batches.  Run it between stream runs.  Returns the batch id
     covered, or None when there is nothing to fold.
     """
-    if not path_exists(spark, os.path.join(out_dir, "pairs")):
-        return None
-    upto = spark.read.parquet(os.path.join(out_dir, "pairs")).agg(F.max("batch")).first()[0]
+    upto = max(complete_batches(spark, out_dir, "pairs"), default=None)
     if upto is None or upto == _latest_snapshot(spark, out_dir):
         return upto
     folds = {"deltas": _fold_deltas, "hourly": _fold_hourly, "pairs": _fold_pairs}

@@ -84,3 +84,10 @@ def test_readers_on_tables(spark, sf_mid):
     adj = SJ.read_adjacency_files(spark, sf_mid)
     assert adj.schema.simpleString() == (
         "struct<file_path:string,line_no:bigint,id:bigint,neighbors:array<bigint>>")
+
+
+def test_line_ends_inside_a_field_are_malformed(spark):
+    from graphloom.functions.parsing import parse_bigint, parse_decimal
+    row = spark.createDataFrame([("2\r", "2\n", "2.5\n", "2")], "a string, b string, c string, d string").select(
+        parse_bigint("a"), parse_bigint("b"), parse_decimal("c"), parse_bigint("d")).first()
+    assert tuple(row) == (None, None, None, 2)
