@@ -20,13 +20,17 @@ from string import ascii_letters
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.llm.words import character_events, portions, split_words, sum_by_text
 from graphloom.operators.iteration import cut, settled
 
 ORDER, CLASSES = 4, 32
+#: A document may differ this many times as much as trusted ones usually do.
+MARGIN = 1.5
+#: With so many documents to measure it by, the limit is twice as wide, as they say less.
+FEW = 20
 #: Classes: 0 is white space, 1 to 26 are a to z, then other letters, digits, marks
 #: of the sentence, quotes and brackets, and all else.
 LETTER, DIGIT, STOP, QUOTE, OTHER = 27, 28, 29, 30, 31
@@ -51,6 +55,11 @@ def _classes() -> np.ndarray:
     return table
 
 
+def _measures(trusted_id: Column) -> Column:
+    """Whether a trusted document measures what is usual, rather than being learned from."""
+    return F.pmod(F.xxhash64(trusted_id), F.lit(5)) == 0
+
+
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram code of every character of the words, and the word of each."""
     grams, owner = character_events(words, ORDER)
@@ -159,8 +168,9 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
 
     ``trusted_ids`` lists in ``id_col`` the documents whose text is trusted.  A
     document is kept unless its cost per character differs from its language's
-    typical one by more than ``quantile`` of the trusted documents' does.  Short
-    texts vary more, so differences are scaled by the root of the length.
+    typical one by far more than ``quantile`` of the trusted documents' does.  Short
+    texts vary more, so differences are scaled by the root of the length.  A fifth of
+    the trusted documents measures what is usual; the others are learned from.
 
     Returns one row per row of ``docs``: ``id_col``, ``lang_model``, ``perplexity``,
     ``deviation`` (1 is the limit) and ``kept``.  A null or empty text, or one of
@@ -178,7 +188,7 @@ def _classify(docs, trusted_ids, id_col, text_col, lang_col, quantile) -> DataFr
     ids = trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
     # The ids grow with the corpus: merged at every size, never sent to all tasks.
     is_trusted = chosen.join(ids.hint("merge"), F.col("id") == F.col("trusted_id"), "left_semi")
-    costs = learn_costs(is_trusted.where("lang is not null and text is not null").select("text", "lang"))
+    costs = learn_costs(is_trusted.where(~_measures(F.col("id")) & F.expr("lang is not null and text is not null")).select("text", "lang"))
     if not costs:
         full = F.coalesce(F.length(F.regexp_replace("text", r"\s+", "")), F.lit(0)) > 0
         return chosen.select(F.col("id").alias(id_col), F.lit(None).cast("string").alias("lang_model"),
@@ -186,13 +196,13 @@ def _classify(docs, trusted_ids, id_col, text_col, lang_col, quantile) -> DataFr
                              F.lit(None).cast("double").alias("deviation"), full.alias("kept"))
     scored = cut(score_documents(chosen, costs), "document-perplexities")
     judged = scored.join(ids, F.col("id") == F.col("trusted_id"), "left")
-    middle = F.broadcast(judged.where("trusted_id is not null").groupBy("model").agg(
+    middle = F.broadcast(judged.where(F.col("trusted_id").isNotNull() & _measures(F.col("trusted_id"))).groupBy("model").agg(
         F.percentile_approx("nats", 0.5).alias("middle")))
     distance = F.abs(F.col("nats") - F.col("middle")) * F.sqrt("size")
     judged = judged.join(middle, "model", "left").withColumn("distance", distance)
     # One row a language.
-    limits = F.broadcast(judged.where("trusted_id is not null").groupBy("model").agg(
-        F.percentile_approx("distance", quantile, 10000).alias("limit")))
+    limits = F.broadcast(judged.where(F.col("trusted_id").isNotNull() & _measures(F.col("trusted_id"))).groupBy("model").agg(
+        (MARGIN * (1 + FEW / F.count("*")) * F.percentile_approx("distance", quantile, 10000)).alias("limit")))
     return (judged.join(limits, "model", "left")
             .withColumn("deviation", F.col("distance") / F.col("limit"))
             .select(F.col("id").alias(id_col), F.col("model").alias("lang_model"),
