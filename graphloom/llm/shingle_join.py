@@ -174,9 +174,11 @@ def _dealt(members: DataFrame, across: bool) -> DataFrame:
             .drop("tiles", "tile", "other"))
 
 
-def _compare(dealt: DataFrame, function, schema: str) -> DataFrame:
-    """Apply ``function`` to the rows of many (list, a, b) at once: it gets them sorted by
-    list and then by size ``n``, and where each list begins."""
+def _compare(dealt: DataFrame, sets: DataFrame, function, schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of many (list, a, b) at once, with the columns of
+    their ``sets``: it gets them sorted by list and then by size ``n``, and where each
+    list begins.  The sets are merged at every size, and are never written as a table."""
+    dealt = cut(dealt, "dealt-lists")
     groups = max(1, dealt.count() // SETS_TOGETHER)
 
     def together(rows: pd.DataFrame) -> pd.DataFrame:
@@ -186,7 +188,7 @@ def _compare(dealt: DataFrame, function, schema: str) -> DataFrame:
         a, b = function(rows, np.append(np.flatnonzero(new), len(rows)))
         return pd.DataFrame({"a": a, "b": b})
 
-    return (dealt.withColumn("group", F.pmod(F.xxhash64("list", "a", "b"), F.lit(groups)))
+    return (dealt.hint("merge").join(sets, "id").withColumn("group", F.pmod(F.xxhash64("list", "a", "b"), F.lit(groups)))
             .groupBy("group").applyInPandas(together, schema))
 
 
@@ -256,7 +258,7 @@ def _groups(docs, words, threshold, id_col, text_col) -> DataFrame:
     firsts = postings.where("first")
     near = firsts.join(_lists(firsts).select("list", "size"), "list").select("list", "size", "id")
     full = single.select("id", "n", "shingles")
-    links = cut(_compare(cut(_dealt(near, across=False).join(full, "id"), "first-lists"), linked, links_schema).distinct(), "links")
+    links = cut(_compare(_dealt(near, across=False), full, linked, links_schema).distinct(), "links")
     groups = connected_components(links)
 
     # Lists whose sets aren't all in one group yet.
@@ -307,7 +309,7 @@ def _groups(docs, words, threshold, id_col, text_col) -> DataFrame:
             b.append(ids[j[near]])
         return np.concatenate(a), np.concatenate(b)
 
-    pairs = cut(_compare(cut(_dealt(rest, across=True).join(marked, "id"), "lists"), candidates, links_schema)
+    pairs = cut(_compare(_dealt(rest, across=True), marked, candidates, links_schema)
                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct(), "candidates")
 
     def verify(batches):
