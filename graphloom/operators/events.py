@@ -17,7 +17,7 @@ reducer; the per-event and per-pair keys are near unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.functions.parsing import normalized_action, utc_date
@@ -76,6 +76,29 @@ def merge_events_into_edges(edges: DataFrame, events: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
+def follower_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
+    """``(id, event_date, followers, change)``: an account's followers at the end of each
+    UTC day with a valid event about it, and the difference to the day before.
+
+    Works on changes: a pair's last event of a day counts against what the pair had
+    before, which is its row count in ``edges`` until its first event.  They are summed
+    per account and day before the running total, so a hub is one row a day there.
+    """
+    pair = ["follower_id", "followee_id"]
+    daily = (valid_events(dedup_events(events)).groupBy(*pair, utc_date("event_time").alias("event_date"))
+             .agg(F.max(F.struct("event_time", "event_id", "kind")).getField("kind").alias("kind")))
+    crawled = edges.groupBy(*pair).agg(F.count(F.lit(1)).alias("rows"))
+    now = (F.col("kind") == "follow").cast("bigint")
+    before = F.coalesce(F.lag(now).over(Window.partitionBy(*pair).orderBy("event_date")), "rows", F.lit(0))
+    changes = (daily.join(crawled, pair, "left").select(F.col("followee_id").alias("id"), "event_date",
+                                                        (now - before).alias("change"))
+               .groupBy("id", "event_date").agg(F.sum("change").alias("change")))
+    first = edges.groupBy(F.col("followee_id").alias("id")).agg(F.count(F.lit(1)).alias("first"))
+    total = F.sum("change").over(Window.partitionBy("id").orderBy("event_date"))
+    return changes.join(first, "id", "left").select(
+        "id", "event_date", (F.coalesce("first", F.lit(0)) + total).alias("followers"), "change")
+
+
 def late_event_report(events: DataFrame, late_after_seconds: int = 3600,
                       very_late_after_seconds: int = 86400) -> DataFrame:
     """Per UTC event date: events, late (> 1 h), very late (> 24 h) and the

@@ -12,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from graphloom.operators.iteration import cut
+from graphloom.operators.skew import two_sided_salted_join
+
 
 def filter_max_id(edges: DataFrame, max_id: int) -> DataFrame:
     """Induced subgraph on ids strictly below ``max_id`` (both endpoints).
@@ -89,6 +92,27 @@ def two_hop_cardinality(edges: DataFrame) -> DataFrame:
                             F.lit(0)).cast("bigint").alias("paths")))
 
 
+def follow_suggestions(edges: DataFrame, n: int = 10) -> DataFrame:
+    """``(account_id, position, suggested_id, friends)``: the ``n`` accounts that most
+    friends of an account follow and it doesn't, ties to the smaller id.
+
+    Friends follow each other.  What hubs follow is joined with their friends in a grid
+    of tasks; the ranking keeps ``n`` rows an account in each task before it shuffles.
+    """
+    follows = cut(edges.where("src != dst").select("src", "dst").distinct(), "follows")
+    back = follows.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    friends = cut(follows.join(back, ["src", "dst"]).select(F.col("src").alias("account_id"), F.col("dst").alias("mid")),
+                  "friends")
+    candidates = (two_sided_salted_join(friends, follows.select(F.col("src").alias("mid"), F.col("dst").alias("suggested_id")),
+                                        "mid", min_rows=10_000)
+                  .where("account_id != suggested_id")
+                  .groupBy("account_id", "suggested_id").agg(F.count(F.lit(1)).alias("friends"))
+                  .join(follows.toDF("account_id", "suggested_id"), ["account_id", "suggested_id"], "left_anti"))
+    best = Window.partitionBy("account_id").orderBy(F.desc("friends"), "suggested_id")
+    return (candidates.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+            .select("account_id", "position", "suggested_id", "friends"))
+
+
 def mutual_follows(edges: DataFrame) -> DataFrame:
     """Unordered pairs of distinct accounts following each other: ``(user_a, user_b)``.
 

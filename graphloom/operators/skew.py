@@ -13,6 +13,9 @@ when it holds at least ``rows / max_hot_keys`` rows, so at most
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,32 +61,53 @@ def two_sided_salted_join(left: DataFrame, right: DataFrame, key: str, min_rows:
                           max_hot_keys: int = 1000) -> DataFrame:
     """Inner join on ``key`` where either side may hold a hub key.
 
-    Keys hot on the left are spread over ``salts`` buckets on the left and
-    replicated on the right; keys hot only on the right the other way round.
-    So a key that is hot on one side costs ``salts`` tasks instead of one,
-    whichever side its rows are on.  Both hot-key tables are bounded by
+    A key that is hot on one side has its rows there spread over ``salts``
+    buckets and those of the other side replicated into each.  A key that is hot
+    on both sides gets a grid of about as many cells: each side is spread along
+    one edge of the grid and replicated along the other, so no side is copied
+    more than ``sqrt(salts)`` times.  Both hot-key tables are bounded by
     ``max_hot_keys`` and broadcast.
     """
     if salts <= 1:
         return left.join(right, key)
-    hot_l = hot_keys(left, key, min_rows, max_hot_keys).select(key, F.lit(1).alias("_side"))
-    hot_r = (hot_keys(right, key, min_rows, max_hot_keys)
-             .join(hot_l.select(key), key, "left_anti").select(key, F.lit(2).alias("_side")))
-    marker = F.broadcast(hot_l.unionByName(hot_r))
-    every = F.sequence(F.lit(0), F.lit(salts - 1))
+    both = hot_keys(left, key, min_rows, max_hot_keys).withColumn("_l", F.lit(True)).join(
+        hot_keys(right, key, min_rows, max_hot_keys).withColumn("_r", F.lit(True)), key, "full")
+    edge = F.when(F.col("_l") & F.col("_r"), isqrt(salts)).otherwise(salts)
+    marker = F.broadcast(both.select(key, F.when(F.col("_l"), edge).otherwise(1).alias("_rows"),
+                                     F.when(F.col("_r"), edge).otherwise(1).alias("_cols")))
 
-    def salted(df, own_side, spread):
+    def salted(df, own, own_parts, other, other_parts, spread):
         spread = spread if spread is not None else F.xxhash64(*[F.col(c) for c in df.columns])
-        side = F.col("_side")
+        parts = lambda c: F.coalesce(F.col(c), F.lit(1))
         return (df.join(marker, key, "left")
-                .withColumn("_salt", F.explode(
-                    F.when(side == own_side, F.array(F.pmod(spread, F.lit(salts)).cast("int")))
-                    .when(side.isNotNull(), every)
-                    .otherwise(F.array(F.lit(0)))))
-                .drop("_side"))
-
-    return (salted(left, 1, left_spread).join(salted(right, 2, right_spread), [key, "_salt"])
-            .drop("_salt"))
+                .withColumn(own, F.pmod(spread, parts(own_parts)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), parts(other_parts) - 1)))
+                .drop("_rows", "_cols"))
+
+    return (salted(left, "_row", "_rows", "_col", "_cols", left_spread)
+            .join(salted(right, "_col", "_cols", "_row", "_rows", right_spread), [key, "_row", "_col"])
+            .drop("_row", "_col"))
+
+
+def partition_once(big: DataFrame, key: str, spread: str, min_rows: int = 1000, salts: int = 32,
+                   ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Partition a table that a loop joins on ``key`` in every round.
+
+    Returns ``big`` partitioned by ``key`` and a new column ``salt``, to be persisted,
+    and a function that gives a round's other side the matching ``salt``.  Joined on
+    both columns, only that other side moves.  Rows of hot keys are dealt over ``salts``
+    by a hash of the column ``spread``, so that no task holds a hub; the hot keys
+    (1000 at most) become literals.
+    """
+    hot = F.col(key).isin([row[0] for row in hot_keys(big, key, min_rows).collect()])
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(hot, F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")).otherwise(0)
+
+    def matching(other: DataFrame) -> DataFrame:
+        every = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        return other.withColumn("salt", F.explode(every))
+
+    return big.withColumn("salt", salt).repartition(partitions, key, "salt"), matching
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:

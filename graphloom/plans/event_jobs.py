@@ -102,3 +102,26 @@ SELECT date_trunc('hour', event_time) AS window_start,
        count(*) FILTER (WHERE kind = 'unfollow')::BIGINT AS unfollows
 FROM valid GROUP BY 1
 """
+
+
+def follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Followers of each account at the end of every day with events about it."""
+    return EV.follower_growth(read_table(spark, data_dir, "follow_edges", ["follower_id", "followee_id"]),
+                              read_follow_events(spark, data_dir))
+
+
+FOLLOWER_GROWTH_SQL = _LATEST + """,
+     dated AS (SELECT *, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day FROM valid),
+     days AS (SELECT DISTINCT followee_id AS id, day FROM dated),
+     ends AS (SELECT id, day FROM days UNION SELECT id, day - 1 FROM days),
+     state AS (SELECT id, ends.day, follower_id, arg_max(kind, (event_time, event_id)) AS kind
+               FROM ends JOIN dated ON followee_id = id AND dated.day <= ends.day GROUP BY ALL),
+     crawled AS (SELECT ends.id, ends.day, count(*) AS n FROM ends JOIN follow_edges e ON e.followee_id = ends.id
+                 LEFT JOIN state s ON s.id = ends.id AND s.day = ends.day AND s.follower_id = e.follower_id
+                 WHERE s.id IS NULL GROUP BY ALL),
+     followed AS (SELECT id, day, count(*) AS n FROM state WHERE kind = 'follow' GROUP BY ALL),
+     total AS (SELECT ends.id, ends.day, coalesce(c.n, 0) + coalesce(f.n, 0) AS n FROM ends
+               LEFT JOIN crawled c USING (id, day) LEFT JOIN followed f USING (id, day))
+SELECT days.id, days.day AS event_date, a.n::BIGINT AS followers, (a.n - b.n)::BIGINT AS change
+FROM days JOIN total a ON a.id = days.id AND a.day = days.day JOIN total b ON b.id = days.id AND b.day = days.day - 1
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import graph as G
+from graphloom.operators import reachability
+from graphloom.operators.iteration import settled
 from graphloom.plans.params import MAX_ID_2018
 from graphloom.session import work_dir
 from graphloom.sources.tables import as_follow_columns, read_follow_edges, read_users
@@ -232,3 +234,24 @@ SELECT follower_id AS id, list_sort(list(followee_id)) AS neighbors,
        follower_id::VARCHAR || ':' || array_to_string(list_sort(list(followee_id)), ',') AS line
 FROM follow_edges GROUP BY follower_id
 """
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten accounts for each account to follow, by how many of its friends follow them."""
+    return settled(lambda: G.follow_suggestions(read_follow_edges(spark, data_dir)), "suggestions")
+
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT follower_id AS a, followee_id AS b FROM follow_edges WHERE follower_id != followee_id),
+     c AS (SELECT f.a, t.b, count(*)::BIGINT AS friends
+           FROM e f JOIN e r ON r.a = f.b AND r.b = f.a JOIN e t ON t.a = f.b
+           WHERE t.b != f.a AND NOT EXISTS (SELECT 1 FROM e k WHERE k.a = f.a AND k.b = t.b) GROUP BY ALL)
+SELECT a AS account_id, (row_number() OVER (PARTITION BY a ORDER BY friends DESC, b))::INTEGER AS position,
+       b AS suggested_id, friends
+FROM c QUALIFY position <= 10
+"""
+
+
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that can all reach each other along follow direction."""
+    return reachability.strongly_connected_components(read_follow_edges(spark, data_dir))

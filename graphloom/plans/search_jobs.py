@@ -22,8 +22,8 @@ from graphloom.sources.writers import adjacency_lines, write_lines
 log = logging.getLogger(__name__)
 
 
-def _adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return well_formed(parse_adjacency_lines(read_lines(spark, data_dir, "adjacency_lines")),
+def _adjacency(spark: SparkSession, data_dir: str, table: str = "adjacency_lines") -> DataFrame:
+    return well_formed(parse_adjacency_lines(read_lines(spark, data_dir, table)),
                        "id", "neighbors")
 
 
@@ -70,6 +70,13 @@ def shortest_paths(spark: SparkSession, data_dir: str, source: int = H0,
     return dist
 
 
+def shortest_paths_from_hub(spark: SparkSession, data_dir: str, source: int = H0) -> DataFrame:
+    """Hop distance from ``source`` over the crawl in which one hub has a third of all
+    edges.  The hub's edges are shared among tasks; only the distances stay on disk."""
+    adj = _adjacency(spark, data_dir, "hub_adjacency_lines")
+    return settled(lambda: P.shortest_paths(adj, source), "distances")
+
+
 def _distances_from_state_text(text: DataFrame) -> DataFrame:
     parsed = parse_search_state_lines(text.select(
         F.lit("").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"),

@@ -1,9 +1,14 @@
 """Physical plans: column pruning reaches the scan and nothing runs in Python."""
 
+from pyspark.sql import functions as F
+
 from graphloom.operators import graph as G
 from graphloom.plans import event_jobs as EJ
 from graphloom.plans import graph_jobs as GJ
+from graphloom.operators.iteration import cached
+from graphloom.operators.skew import partition_once
 from graphloom.sources.tables import read_follow_edges
+from tests.conftest import edges_df
 
 
 def _plan(df):
@@ -39,3 +44,21 @@ def test_event_dates_do_not_depend_on_the_session_time_zone(spark, sf_mid):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == utc
+
+
+def test_only_the_other_side_moves_to_a_table_partitioned_once(spark):
+    """One hub has most edges: they lie in several partitions, and stay there."""
+    edges = edges_df(spark, [(1, i) for i in range(3000)] + [(i, 1) for i in range(2, 500)])
+    links, matching = partition_once(edges, "src", "dst")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with cached(links):
+            assert links.where("src = 1").select(F.spark_partition_id()).distinct().count() > 1
+            ranks = spark.range(500).withColumnRenamed("id", "src")
+            joined = links.join(matching(ranks), ["src", "salt"])
+            assert joined.count() == edges.count()
+            above_cache = _plan(joined).split("InMemoryRelation")[0]
+            assert above_cache.count("Exchange") <= 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
