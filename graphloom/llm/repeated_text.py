@@ -151,6 +151,8 @@ def _repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     shards = max(1, int((shipped.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // SHARD))
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
+        # Several pairs of tiles can meet in a shard, each with its own copy of a segment.
+        rows = rows.drop_duplicates(["anchor", "same"])
         rows = rows[rows["times"] == 1] if (rows["times"] > 1).all() else rows
         found = repeated_starts(rows["bytes"].tolist(), length) if len(rows) else []
         return pd.DataFrame([(anchor, same, a, b) for anchor, same, times, starts in zip(

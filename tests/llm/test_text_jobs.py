@@ -73,6 +73,16 @@ def test_repeated_passages(docs):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_short_passage_in_many_surroundings_is_kept(spark, monkeypatch):
+    monkeypatch.setattr("graphloom.llm.repeated_text.TILE", 4)
+    rng = random.Random(8)
+    footer, again = _text(rng, 40).encode()[:48].decode(errors="ignore"), _text(rng, 40)
+    texts = [f"{_text(rng, 20)} {footer} {_text(rng, 20)}" for _ in range(60)] + [again + " 1", "2 " + again]
+    rows = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), 60).collect()
+    size = len(again.encode())
+    assert {r.doc_id: r.n_removed for r in rows if r.n_removed} == {60: size, 61: size}
+
+
 def test_similar_groups(docs):
     sets = {}
     for r in docs.collect():
