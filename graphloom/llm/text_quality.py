@@ -29,8 +29,6 @@ from graphloom.operators.iteration import cut, settled
 ORDER, CLASSES = 4, 32
 #: A document may differ this many times as much as trusted ones usually do.
 MARGIN = 1.5
-#: With so many documents to measure it by, the limit is twice as wide, as they say less.
-FEW = 20
 #: Classes: 0 is white space, 1 to 26 are a to z, then other letters, digits, marks
 #: of the sentence, quotes and brackets, and all else.
 LETTER, DIGIT, STOP, QUOTE, OTHER = 27, 28, 29, 30, 31
@@ -55,9 +53,10 @@ def _classes() -> np.ndarray:
     return table
 
 
-def _measures(trusted_id: Column) -> Column:
-    """Whether a trusted document measures what is usual, rather than being learned from."""
-    return F.pmod(F.xxhash64(trusted_id), F.lit(5)) == 0
+def _half(text: Column) -> Column:
+    """0 or 1, the same for equal texts.  A text is judged by a model of the other half, so
+    no trusted text is measured by what was learned from itself or its copies."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -117,9 +116,11 @@ def smoothed(counts: DataFrame) -> DataFrame:
     return out
 
 
-def learn_costs(trusted: DataFrame) -> dict[str, np.ndarray]:
-    """For each language, the negative log-probability of every n-gram's last character."""
-    rows = smoothed(count_grams(trusted)).toPandas()
+def learn_costs(trusted: DataFrame) -> dict[tuple[int, str], np.ndarray]:
+    """The negative log-probability of every n-gram's last character, for each half of the
+    texts to judge and each language, learned from the other half of ``(text, lang)``."""
+    keyed = trusted.select("text", F.concat((1 - _half(F.col("text"))).cast("string"), "lang").alias("lang"))
+    rows = smoothed(count_grams(keyed)).toPandas()
     costs = {}
     for lang, own in rows.groupby("lang"):
         p = np.full(1, 1 / CLASSES)
@@ -129,17 +130,18 @@ def learn_costs(trusted: DataFrame) -> dict[str, np.ndarray]:
             left[part["gram"].to_numpy() // CLASSES] = part["left"]
             p = np.tile(p, CLASSES ** size // len(p)) * np.repeat(left, CLASSES)
             p[part["gram"].to_numpy()] += part["p"].to_numpy()
-        costs[lang] = -np.log(p).astype(np.float32)
+        costs[int(lang[0]), lang[1:]] = -np.log(p).astype(np.float32)
     return costs
 
 
-def score_documents(docs: DataFrame, costs: dict[str, np.ndarray]) -> DataFrame:
+def score_documents(docs: DataFrame, costs: dict[tuple[int, str], np.ndarray]) -> DataFrame:
     """Adds ``model`` (the document's language, or the best fitting one where that is
     unknown), ``size`` (characters scored) and ``nats`` (cost per character) to
-    ``(row, id, text, lang, trusted)``, and drops the text."""
-    names = sorted(costs)
-    table = [costs[n] for n in names]
+    ``(id, text, lang)``, and drops the text.  Without a model of the language, ``model``
+    and ``nats`` are null."""
+    names = sorted({lang for _, lang in costs})
     kept = [c for c in docs.columns if c != "text"]
+    docs = docs.withColumn("half", _half(F.coalesce("text", F.lit(""))))
 
     def score(batches):
         for batch in batches:
@@ -147,18 +149,23 @@ def score_documents(docs: DataFrame, costs: dict[str, np.ndarray]) -> DataFrame:
                 words, index, bounds = split_words(some.column("text"))
                 code, owner = _codes(words.to_pylist())
                 size = sum_by_text(np.bincount(owner, minlength=len(words)), index, bounds)
-                cost = np.stack([sum_by_text(np.bincount(owner, own[code], len(words)), index, bounds)
-                                 for own in table], axis=1)
+                half = some.column("half").to_numpy()
+                cost = np.full((len(half), len(names)), np.inf)
+                for (own_half, lang), own in costs.items():
+                    sums = sum_by_text(np.bincount(owner, own[code], len(words)), index, bounds)
+                    cost[:, names.index(lang)] = np.where(half == own_half, sums, cost[:, names.index(lang)])
                 given = pc.index_in(some.column("lang"), pa.array(names)).fill_null(-1).to_numpy()
-                model = np.where(given < 0, cost.argmin(axis=1), given)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    nats = cost[np.arange(len(model)), model] / size
+                unknown = some.column("lang").is_null().to_numpy(zero_copy_only=False)
+                model = np.where(unknown, cost.argmin(axis=1), given)
+                total = cost[np.arange(len(model)), model]
+                none = (model < 0) | np.isinf(total)
+                nats = total / np.maximum(size, 1)
                 yield pa.RecordBatch.from_arrays(
-                    [*[some.column(c) for c in kept], pa.array([names[k] for k in model], pa.string()),
-                     pa.array(size.astype(np.int64)), pa.array(nats, mask=size == 0)],
+                    [*[some.column(c) for c in kept], pa.array([None if n else names[k] for k, n in zip(model, none)], pa.string()),
+                     pa.array(size.astype(np.int64)), pa.array(nats, mask=none | (size == 0))],
                     [*kept, "model", "size", "nats"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept)
     return docs.mapInArrow(score, f"{fields}, model string, size bigint, nats double")
 
 
@@ -169,13 +176,16 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
     ``trusted_ids`` lists in ``id_col`` the documents whose text is trusted.  A
     document is kept unless its cost per character differs from its language's
     typical one by far more than ``quantile`` of the trusted documents' does.  Short
-    texts vary more, so differences are scaled by the root of the length.  A fifth of
-    the trusted documents measures what is usual; the others are learned from.
+    texts vary more, so differences are scaled by the root of the length.  Texts are
+    parted in halves, and each is judged by the trusted ones of the other half, so all
+    trusted documents measure what is usual.
 
     Returns one row per row of ``docs``: ``id_col``, ``lang_model``, ``perplexity``,
     ``deviation`` (1 is the limit) and ``kept``.  A null or empty text, or one of
     white space, has null perplexity and is not kept.  Documents of an unknown
-    language are judged by the model that fits best.  Repeated rows each get a row.
+    language are judged by the model that fits best.  Where a language has too little
+    trusted text to judge by (none, or one document), all its documents with characters
+    are kept, their ``deviation`` null.  Repeated rows each get a row.
     Without any trusted text all documents with characters are kept, their figures
     null.  An empty table gives no rows.  Other columns are ignored.
     """
@@ -188,7 +198,7 @@ def _classify(docs, trusted_ids, id_col, text_col, lang_col, quantile) -> DataFr
     ids = trusted_ids.select(F.col(id_col).alias("trusted_id")).where("trusted_id is not null").distinct()
     # The ids grow with the corpus: merged at every size, never sent to all tasks.
     is_trusted = chosen.join(ids.hint("merge"), F.col("id") == F.col("trusted_id"), "left_semi")
-    costs = learn_costs(is_trusted.where(~_measures(F.col("id")) & F.expr("lang is not null and text is not null")).select("text", "lang"))
+    costs = learn_costs(is_trusted.where("lang is not null and text is not null").select("text", "lang"))
     if not costs:
         full = F.coalesce(F.length(F.regexp_replace("text", r"\s+", "")), F.lit(0)) > 0
         return chosen.select(F.col("id").alias(id_col), F.lit(None).cast("string").alias("lang_model"),
@@ -196,15 +206,15 @@ def _classify(docs, trusted_ids, id_col, text_col, lang_col, quantile) -> DataFr
                              F.lit(None).cast("double").alias("deviation"), full.alias("kept"))
     scored = cut(score_documents(chosen, costs), "document-perplexities")
     judged = scored.join(ids, F.col("id") == F.col("trusted_id"), "left")
-    middle = F.broadcast(judged.where(F.col("trusted_id").isNotNull() & _measures(F.col("trusted_id"))).groupBy("model").agg(
-        F.percentile_approx("nats", 0.5).alias("middle")))
+    measured = judged.where("trusted_id is not null and nats is not null")
+    middle = F.broadcast(measured.groupBy("model").agg(F.percentile_approx("nats", 0.5).alias("middle")))
     distance = F.abs(F.col("nats") - F.col("middle")) * F.sqrt("size")
     judged = judged.join(middle, "model", "left").withColumn("distance", distance)
     # One row a language.
-    limits = F.broadcast(judged.where(F.col("trusted_id").isNotNull() & _measures(F.col("trusted_id"))).groupBy("model").agg(
-        (MARGIN * (1 + FEW / F.count("*")) * F.percentile_approx("distance", quantile, 10000)).alias("limit")))
+    limits = F.broadcast(judged.where("trusted_id is not null and nats is not null").groupBy("model").agg(
+        (MARGIN * F.percentile_approx("distance", quantile, 10000)).alias("limit")))
     return (judged.join(limits, "model", "left")
-            .withColumn("deviation", F.col("distance") / F.col("limit"))
+            .withColumn("deviation", F.try_divide("distance", "limit"))
             .select(F.col("id").alias(id_col), F.col("model").alias("lang_model"),
                     F.exp("nats").alias("perplexity"), "deviation",
-                    (F.col("nats").isNotNull() & (F.coalesce("deviation", F.lit(0.0)) <= 1)).alias("kept")))
+                    ((F.col("size") > 0) & (F.coalesce("deviation", F.lit(0.0)) <= 1)).alias("kept")))

@@ -149,3 +149,14 @@ def test_quality_on_held_out_labels(spark, data_root):
         labels.where("doc_id % 2 = 1"), "doc_id").collect()
     kept = lambda q: np.mean([r.kept for r in judged if r.quality == q])
     assert kept(1) > 0.95 and kept(0) < 0.5
+
+
+def test_quality_keeps_languages_with_little_trusted_text(spark):
+    rng = random.Random(3)
+    rows = [(i, _text(rng, 80), lang) for i, lang in enumerate(["en"] * 40 + ["fr"] * 8 + ["es"] * 8)]
+    rows += [(90, "", "fr"), (91, None, "es")]
+    trusted = spark.createDataFrame([(i,) for i in [*range(30), 40]], "doc_id int")  # one in fr, none in es
+    judged = classify_quality(spark.createDataFrame(rows, "doc_id int, text string, lang string"), trusted).collect()
+    few = {r.doc_id: (r.deviation, r.kept) for r in judged if r.doc_id >= 40}
+    assert few == {i: (None, i < 90) for i in [*range(40, 56), 90, 91]}
+    assert all(r.deviation is not None for r in judged if r.doc_id < 40)
