@@ -8,8 +8,9 @@ documents: text that is much harder to predict is junk (symbols, broken markup),
 and so is text that is much easier or oddly uniform (a few words over and over).
 
 Characters are folded into 32 classes and n-grams have four of them, so a
-language's model never has more than 32**4 numbers (4 MB), whatever the corpus;
-that bound makes it safe to send to every task.
+language's two models, one for each half of the texts, never have more than 32**4
+numbers (4 MB) each, whatever the corpus; that bound makes it safe to send them to
+every task.
 """
 
 from __future__ import annotations
@@ -169,6 +170,20 @@ def score_documents(docs: DataFrame, costs: dict[tuple[int, str], np.ndarray]) -
     return docs.mapInArrow(score, f"{fields}, model string, size bigint, nats double")
 
 
+def usual_spread(usual: DataFrame) -> DataFrame:
+    """How far the costs of ``(model, size, nats)`` lie from their ``middle``, one row a
+    language: the square of the difference is about ``fixed + falling / size``.  Documents
+    differ by topic and style at any length, so what the longest quarter of them still
+    differs by is fixed; the rest is chance, which evens out in longer texts."""
+    middle = usual.groupBy("model").agg(F.percentile_approx("nats", 0.5).alias("middle"),
+                                        F.percentile_approx("size", 0.75).alias("long"))
+    apart = usual.join(F.broadcast(middle), "model").withColumn("square", F.pow(F.col("nats") - F.col("middle"), 2))
+    fixed = apart.groupBy("model", "middle").agg(
+        F.percentile_approx(F.when(F.col("size") >= F.col("long"), F.col("square")), 0.5).alias("fixed"))
+    return (apart.drop("middle").join(F.broadcast(fixed), "model").groupBy("model", "middle", "fixed").agg(
+        F.percentile_approx(F.greatest(F.col("square") - F.col("fixed"), F.lit(0.0)) * F.col("size"), 0.5).alias("falling")))
+
+
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang", quantile: float = 0.995) -> DataFrame:
     """Judge every document by its perplexity under a model of trusted text.
@@ -176,7 +191,7 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
     ``trusted_ids`` lists in ``id_col`` the documents whose text is trusted.  A
     document is kept unless its cost per character differs from its language's
     typical one by far more than ``quantile`` of the trusted documents' does.  Short
-    texts vary more, so differences are scaled by the root of the length.  Texts are
+    texts vary more, so differences are scaled by what is usual at their length.  Texts are
     parted in halves, and each is judged by the trusted ones of the other half, so all
     trusted documents measure what is usual.
 
@@ -206,13 +221,13 @@ def _classify(docs, trusted_ids, id_col, text_col, lang_col, quantile) -> DataFr
                              F.lit(None).cast("double").alias("deviation"), full.alias("kept"))
     scored = cut(score_documents(chosen, costs), "document-perplexities")
     judged = scored.join(ids, F.col("id") == F.col("trusted_id"), "left")
-    measured = judged.where("trusted_id is not null and nats is not null")
-    middle = F.broadcast(measured.groupBy("model").agg(F.percentile_approx("nats", 0.5).alias("middle")))
-    distance = F.abs(F.col("nats") - F.col("middle")) * F.sqrt("size")
-    judged = judged.join(middle, "model", "left").withColumn("distance", distance)
+    usual = cut(judged.where("trusted_id is not null and nats is not null").select("model", "size", "nats"), "trusted-perplexities")
+    fits = F.broadcast(usual_spread(usual))
+    distance = F.try_divide(F.abs(F.col("nats") - F.col("middle")), F.sqrt(F.col("fixed") + F.col("falling") / F.col("size")))
     # One row a language.
-    limits = F.broadcast(judged.where("trusted_id is not null and nats is not null").groupBy("model").agg(
-        (MARGIN * F.percentile_approx("distance", quantile, 10000)).alias("limit")))
+    limits = F.broadcast(usual.join(fits, "model").groupBy("model").agg(
+        (MARGIN * F.percentile_approx(distance, quantile, 10000)).alias("limit")))
+    judged = judged.join(fits, "model", "left").withColumn("distance", distance)
     return (judged.join(limits, "model", "left")
             .withColumn("deviation", F.try_divide("distance", "limit"))
             .select(F.col("id").alias(id_col), F.col("model").alias("lang_model"),

@@ -160,3 +160,16 @@ def test_quality_keeps_languages_with_little_trusted_text(spark):
     few = {r.doc_id: (r.deviation, r.kept) for r in judged if r.doc_id >= 40}
     assert few == {i: (None, i < 90) for i in [*range(40, 56), 90, 91]}
     assert all(r.deviation is not None for r in judged if r.doc_id < 40)
+
+
+def test_quality_keeps_long_texts_of_usual_style(spark):
+    rng = random.Random(4)
+
+    def styled(words, share):
+        return " ".join(_text(rng, 1) if rng.random() < share else "one" for _ in range(words))
+
+    texts = [styled(rng.randint(40, 120), rng.uniform(0.2, 0.8)) for _ in range(200)]
+    texts += [styled(20000, share) for share in (0.25, 0.35, 0.65, 0.75)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id int, text string, lang string")
+    judged = classify_quality(docs, docs.where("doc_id < 200")).where("doc_id >= 200").collect()
+    assert [r.kept for r in judged] == [True] * 4
