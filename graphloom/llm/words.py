@@ -57,3 +57,12 @@ def character_events(words: list[str], order: int) -> tuple[np.ndarray, np.ndarr
     at, back, owner = at[events], (at - last_space)[events], owner[events]
     return np.stack([np.where(k <= back, text[np.maximum(at - k, 0)], SPACE) if k else text[at]
                      for k in range(order - 1, -1, -1)]), owner
+
+
+def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of texts in a row, and where each begins (one bound more than
+    texts).  Null is not allowed."""
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    bounds = np.frombuffer(texts.buffers()[1], kind, len(texts) + 1, texts.offset * np.dtype(kind).itemsize)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+    return data, (bounds - bounds[0]).astype(np.int64)
