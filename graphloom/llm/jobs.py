@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from graphloom.llm.language_id import identify_languages, learn_models
 from graphloom.llm.license_scan import scan_licenses
+from graphloom.llm.quality_rules import apply_quality_rules
 from graphloom.llm.repeated_text import remove_repeats
 from graphloom.llm.sequence_packing import pack_sequences
 from graphloom.llm.shingle_join import similar_groups
+from graphloom.llm.source_divergence import compare_sources
 from graphloom.llm.source_mix import mix_sources
 from graphloom.llm.text_quality import classify_quality
 from graphloom.llm.vector_dedup import link_vectors
@@ -77,3 +79,13 @@ def classify_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document reads like those labelled as good."""
     trusted = read_table(spark, data_dir, "labels", ["doc_id", "quality"]).where("quality = 1")
     return classify_quality(read_table(spark, data_dir, "documents"), trusted)
+
+
+def compare_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source differ from those of the others in its language."""
+    return compare_sources(read_table(spark, data_dir, "documents", ["text", "lang", "source"]))
+
+
+def apply_document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, token measures and a verdict for each document."""
+    return apply_quality_rules(read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"]))
