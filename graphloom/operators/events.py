@@ -102,11 +102,10 @@ def follower_growth(edges: DataFrame, events: DataFrame) -> DataFrame:
 def late_event_report(events: DataFrame, late_after_seconds: int = 3600,
                       very_late_after_seconds: int = 86400) -> DataFrame:
     """Per UTC event date: events, late (> 1 h), very late (> 24 h) and the
-    largest delay in whole seconds, where delay = first arrival - event time."""
-    first = (events.groupBy("event_id")
-             .agg(F.min("ingest_time").alias("first_ingest"), F.min("event_time").alias("event_time")))
-    delay_us = (F.unix_micros(F.col("first_ingest")) - F.unix_micros(F.col("event_time")))
-    return (first.select(utc_date("event_time").alias("event_date"), delay_us.alias("delay_us"))
+    largest delay in whole seconds, where delay = first arrival - event time, both of
+    the copy that :func:`dedup_events` keeps."""
+    delay_us = (F.unix_micros(F.col("ingest_time")) - F.unix_micros(F.col("event_time")))
+    return (dedup_events(events).select(utc_date("event_time").alias("event_date"), delay_us.alias("delay_us"))
             .groupBy("event_date")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.sum((F.col("delay_us") > late_after_seconds * 1_000_000).cast("long")).alias("late"),

@@ -57,8 +57,11 @@ def assign_expr(x: Column, centroids: list[float]) -> Column:
 
 
 def assign(points: DataFrame, col: str, centroids: list[float]) -> DataFrame:
-    """Points plus ``cluster`` (0-based, ascending centroid) and ``centroid``."""
+    """Points plus ``cluster`` (0-based, ascending centroid) and ``centroid``; no rows
+    without centroids."""
     cs = sorted(set(float(c) for c in centroids))
+    if not cs:
+        return points.select("*", F.lit(0).alias("cluster"), F.lit(0.0).alias("centroid")).where("false")
     a = assign_expr(F.col(col), cs)
     return points.withColumn("_a", a).select(
         *points.columns, F.col("_a.cluster").cast("int").alias("cluster"),

@@ -17,17 +17,6 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.late_event_report(read_follow_events(spark, data_dir))
 
 
-LATE_EVENT_REPORT_SQL = """
-WITH f AS (SELECT event_id, min(ingest_time) AS fi, min(event_time) AS et FROM follow_events GROUP BY 1),
-     d AS (SELECT CAST(et AT TIME ZONE 'UTC' AS DATE) AS event_date,
-                  epoch_us(fi) - epoch_us(et) AS us FROM f)
-SELECT event_date, count(*)::BIGINT AS events,
-       count(*) FILTER (WHERE us > 3600000000)::BIGINT AS late,
-       count(*) FILTER (WHERE us > 86400000000)::BIGINT AS very_late,
-       max(floor(us / 1000000))::BIGINT AS max_delay_seconds
-FROM d GROUP BY 1
-"""
-
 # Valid deduplicated events and each pair's latest one, shared by the SQL checks below.
 _LATEST = """
 WITH dedup AS (SELECT * FROM follow_events QUALIFY row_number() OVER (
@@ -39,6 +28,16 @@ WITH dedup AS (SELECT * FROM follow_events QUALIFY row_number() OVER (
                  PARTITION BY follower_id, followee_id ORDER BY event_time DESC, event_id DESC) = 1)
 """
 
+LATE_EVENT_REPORT_SQL = _LATEST + """,
+     d AS (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
+                  epoch_us(ingest_time) - epoch_us(event_time) AS us FROM dedup)
+SELECT event_date, count(*)::BIGINT AS events,
+       count(*) FILTER (WHERE us > 3600000000)::BIGINT AS late,
+       count(*) FILTER (WHERE us > 86400000000)::BIGINT AS very_late,
+       max(floor(us / 1000000))::BIGINT AS max_delay_seconds
+FROM d GROUP BY 1
+"""
+
 
 def merge_follow_events(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the events into the edge table of ``table_dir``: touched pairs take their

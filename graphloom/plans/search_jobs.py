@@ -8,9 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.operators import hop_plot as D
 from graphloom.operators import paths as P
 from graphloom.operators.graph import adjacency_to_edges
-from graphloom.operators.iteration import settled
+from graphloom.operators.iteration import cut, settled
 from graphloom.plans.params import H0, H1, H2
 from graphloom.session import work_dir
 from graphloom.sources.tables import read_lines
@@ -147,3 +148,9 @@ def approximate_diameter(spark: SparkSession, data_dir: str, s1: int = H0,
     """Lower bound on the diameter: the largest finite distance from either source."""
     d = P.multi_source_distances(_adjacency(spark, data_dir), [s1, s2])
     return d.agg(F.coalesce(F.max("dist"), F.lit(0)).cast("bigint").alias("lower_bound"))
+
+
+def effective_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hop distance and 90 % effective diameter over all connected pairs."""
+    adj = cut(_adjacency(spark, data_dir), "parsed-adjacency")
+    return D.effective_diameter(adjacency_to_edges(adj))
