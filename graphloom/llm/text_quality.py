@@ -28,6 +28,8 @@ from graphloom.llm.words import character_events, portions, split_words, sum_by_
 from graphloom.operators.iteration import cut, settled
 
 ORDER, CLASSES = 4, 32
+#: Bytes of text handled at a time; its n-grams take about twenty times as much memory.
+SCORED = 4_000_000
 #: A document may differ this many times as much as trusted ones usually do.
 MARGIN = 1.5
 #: Classes: 0 is white space, 1 to 26 are a to z, then other letters, digits, marks
@@ -64,8 +66,8 @@ def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram code of every character of the words, and the word of each."""
     grams, owner = character_events(words, ORDER)
     # Beyond the basic plane: letters of rare scripts and pictures.
-    classes = _classes()[np.minimum(grams, 0xFFFF)].astype(np.int64)
-    code = np.zeros(len(owner), np.int64)
+    classes = _classes()[np.minimum(grams, 0xFFFF)].astype(np.int32)
+    code = np.zeros(len(owner), np.int32)
     for row in classes:
         code = code * CLASSES + row
     return code, owner
@@ -78,7 +80,7 @@ def count_grams(trusted: DataFrame) -> DataFrame:
         for batch in batches:
             for lang in pc.unique(batch.column("lang")):
                 own = batch.filter(pc.equal(batch.column("lang"), lang))
-                for some in portions(own):
+                for some in portions(own, limit=SCORED):
                     words, index, _ = split_words(some.column("text"))
                     code, owner = _codes(words.to_pylist())
                     n = np.bincount(code, np.bincount(index, minlength=len(words))[owner], CLASSES ** ORDER)
@@ -146,7 +148,7 @@ def score_documents(docs: DataFrame, costs: dict[tuple[int, str], np.ndarray]) -
 
     def score(batches):
         for batch in batches:
-            for some in portions(batch):
+            for some in portions(batch, limit=SCORED):
                 words, index, bounds = split_words(some.column("text"))
                 code, owner = _codes(words.to_pylist())
                 size = sum_by_text(np.bincount(owner, minlength=len(words)), index, bounds)
