@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import graph as G
-from graphloom.operators import reachability
+from graphloom.operators import communities, cores, reachability
 from graphloom.operators.iteration import settled
 from graphloom.plans.params import MAX_ID_2018
 from graphloom.session import work_dir
@@ -255,3 +255,13 @@ FROM c QUALIFY position <= 10
 def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that can all reach each other along follow direction."""
     return reachability.strongly_connected_components(read_follow_edges(spark, data_dir))
+
+
+def follower_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of accounts that follow each other far more than they follow outsiders."""
+    return communities.communities(read_follow_edges(spark, data_dir))
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each account lies in the graph's dense core."""
+    return cores.core_numbers(read_follow_edges(spark, data_dir))

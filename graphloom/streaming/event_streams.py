@@ -247,12 +247,6 @@ def hourly_follow_counts(spark: SparkSession, data_dir: str,
     return hourly_counts(spark, _run(spark, data_dir, out_dir))
 
 
-def current_follow_state(spark: SparkSession, data_dir: str,
-                         out_dir: str | None = None) -> DataFrame:
-    """Who follows whom according to the events, latest action per pair winning."""
-    return follow_state(spark, _run(spark, data_dir, out_dir))
-
-
 def watermarked_hourly_counts(spark: SparkSession, data_dir: str, source: str | None = None,
                               out_dir: str | None = None,
                               max_files_per_trigger: int | None = 1) -> DataFrame:

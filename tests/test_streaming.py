@@ -114,4 +114,3 @@ def test_event_jobs_match_reference(spark, sf_mid):
     assert_same(ES.follow_event_dedup(spark, sf_mid), con, EJ.FOLLOW_EVENT_DEDUP_SQL)
     assert_same(ES.stream_follower_deltas(spark, sf_mid), con, EJ.STREAM_FOLLOWER_DELTAS_SQL)
     assert_same(ES.hourly_follow_counts(spark, sf_mid), con, EJ.HOURLY_FOLLOW_COUNTS_SQL)
-    assert_same(ES.current_follow_state(spark, sf_mid), con, EJ.CURRENT_FOLLOW_STATE_SQL)
