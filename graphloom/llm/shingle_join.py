@@ -157,8 +157,9 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 def _lists(postings: DataFrame, extra=()) -> DataFrame:
     """``(list, size)`` of the lists with several sets; of equal lists only one."""
-    return (postings.groupBy("list").agg(F.count("*").alias("size"), F.sum(F.xxhash64("id") % (1 << 40)).alias("members"), *extra)
-            .where("size > 1").groupBy("size", "members").agg(F.min("list").alias("list"), *[F.first(c).alias(c) for c in ("low", "high") if extra]))
+    members = [F.bit_xor(F.xxhash64("id")).alias("members"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("members_again")]
+    return (postings.groupBy("list").agg(F.count("*").alias("size"), *members, *extra)
+            .where("size > 1").groupBy("size", "members", "members_again").agg(F.min("list").alias("list"), *[F.first(c).alias(c) for c in ("low", "high") if extra]))
 
 
 def _dealt(members: DataFrame, across: bool) -> DataFrame:
@@ -262,7 +263,10 @@ def _groups(docs, words, threshold, id_col, text_col) -> DataFrame:
     groups = connected_components(links)
 
     # Lists whose sets aren't all in one group yet.
-    grouped = (postings.where("not first").join(groups, "id", "left")
+    # Most shingles stand in one text only, and leave before anything else is joined.
+    prefixes = postings.where("not first").select("list", "id")
+    several = prefixes.groupBy("list").agg(F.count("*").alias("size")).where("size > 1").select("list")
+    grouped = (cut(prefixes.join(several, "list", "left_semi"), "shared-shingles").join(groups, "id", "left")
                .select("list", "id", F.coalesce("component", "id").alias("component")))
     mixed = _lists(grouped, [F.min("component").alias("low"), F.max("component").alias("high")]).where("low != high")
     rest = cut(grouped.join(mixed.select("list", "size"), "list"), "mixed-lists")
