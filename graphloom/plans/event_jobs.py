@@ -124,3 +124,22 @@ FOLLOWER_GROWTH_SQL = _LATEST + """,
 SELECT days.id, days.day AS event_date, a.n::BIGINT AS followers, (a.n - b.n)::BIGINT AS change
 FROM days JOIN total a ON a.id = days.id AND a.day = days.day JOIN total b ON b.id = days.id AND b.day = days.day - 1
 """
+
+
+UNDONE_FOLLOWS_SQL = _LATEST + """,
+     timely AS (SELECT * FROM valid WHERE abs(epoch_us(ingest_time) - epoch_us(event_time)) <= 5 * 86400000000)
+SELECT f.event_id, f.follower_id, f.followee_id, f.event_time AS followed_at, min(u.event_time) AS unfollowed_at
+FROM timely f LEFT JOIN timely u
+  ON u.kind = 'unfollow' AND (u.follower_id, u.followee_id) = (f.follower_id, f.followee_id)
+ AND (u.event_time, u.event_id) > (f.event_time, f.event_id) AND u.event_time <= f.event_time + INTERVAL 168 HOURS
+WHERE f.kind = 'follow' GROUP BY ALL
+"""
+
+FOLLOW_BURSTS_SQL = _LATEST + """,
+     gaps AS (SELECT *, coalesce(epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 3600000000, true) AS new
+              FROM valid WHERE kind = 'follow' WINDOW w AS (PARTITION BY followee_id ORDER BY event_time, event_id)),
+     bursts AS (SELECT *, sum(new::INT) OVER (PARTITION BY followee_id ORDER BY event_time, event_id) AS burst FROM gaps)
+SELECT followee_id, min(event_time) AS burst_start, max(event_time) AS burst_end, count(*)::BIGINT AS follows,
+       count(DISTINCT follower_id)::BIGINT AS followers
+FROM bursts GROUP BY followee_id, burst
+"""
