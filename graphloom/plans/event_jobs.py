@@ -39,6 +39,14 @@ FROM d GROUP BY 1
 """
 
 
+def write_version(spark: SparkSession, table_dir: str, edges: DataFrame) -> DataFrame:
+    """Write ``edges`` as the newest version of a table; older ones stay until it is complete."""
+    versions = complete_folders(spark, table_dir, "version")
+    path = f"{table_dir}/version={max(map(int, versions), default=0) + 1}"
+    edges.write.mode("overwrite").parquet(path)
+    return spark.read.schema("follower_id bigint, followee_id bigint").parquet(path)
+
+
 def merge_follow_events(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the events into the edge table of ``table_dir``: touched pairs take their
     latest action, other rows stay as crawled.
@@ -51,9 +59,7 @@ def merge_follow_events(spark: SparkSession, data_dir: str, table_dir: str | Non
     versions = {int(v): path for v, path in complete_folders(spark, table, "version").items()}
     edges = (spark.read.schema("follower_id bigint, followee_id bigint").parquet(versions[max(versions)]) if versions
              else read_table(spark, data_dir, "follow_edges", ["follower_id", "followee_id"]))
-    path = f"{table}/version={max(versions, default=0) + 1}"
-    EV.merge_events_into_edges(edges, read_follow_events(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.schema("follower_id bigint, followee_id bigint").parquet(path)
+    return write_version(spark, table, EV.merge_events_into_edges(edges, read_follow_events(spark, data_dir)))
 
 
 MERGE_FOLLOW_EVENTS_SQL = _LATEST + """
