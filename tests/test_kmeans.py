@@ -94,3 +94,9 @@ def test_cluster_by_followers_uses_final_centroids(spark, data_root):
     for r in rows[:500]:
         best = min(range(len(cents)), key=lambda i: (abs(r["followers"] - cents[i]), i))
         assert r["centroid"] == cents[best]
+
+
+def test_no_edges_give_no_clusters(spark, tmp_path):
+    spark.createDataFrame([], "follower_id bigint, followee_id bigint").write.parquet(f"{tmp_path}/follow_edges.parquet")
+    clustered = CJ.cluster_by_followers(spark, str(tmp_path))
+    assert clustered.columns == ["id", "followers", "cluster", "centroid"] and clustered.count() == 0
