@@ -72,6 +72,36 @@ def settled(build: Callable[[], DataFrame], name: str = "result") -> DataFrame:
     return result.sparkSession.read.schema(result.schema).parquet(path)
 
 
+class GrowingTable:
+    """A table that a loop adds rows to in every round and reads in every round.
+
+    Each addition stays a table of its own until there are ``width`` of the same age, which
+    are then written as one.  So a round reads a number of tables that grows with the
+    logarithm of the rounds, and a row is rewritten only as often.
+    """
+
+    def __init__(self, first: DataFrame, width: int = 8):
+        self._parts = [(0, first)]
+        self._width = width
+
+    def add(self, rows: DataFrame) -> None:
+        """Add a table that :func:`cut` has written."""
+        self._parts.append((0, rows))
+        while len(same := [df for age, df in self._parts if age == self._parts[-1][0]]) == self._width:
+            age = self._parts[-1][0] + 1
+            self._parts = self._parts[:-self._width] + [(age, cut(union_all(same), "merged"))]
+
+    def rows(self) -> DataFrame:
+        return union_all([df for _, df in self._parts])
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 @contextmanager
 def cached(*frames: DataFrame):
     """Persist DataFrames (memory, spilling to disk) for the body of a loop and

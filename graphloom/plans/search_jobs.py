@@ -8,13 +8,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.operators import brokers as B
+from graphloom.operators import distance_index as DI
 from graphloom.operators import hop_plot as D
 from graphloom.operators import paths as P
 from graphloom.operators.graph import adjacency_to_edges
 from graphloom.operators.iteration import cut, settled
 from graphloom.plans.params import H0, H1, H2
 from graphloom.session import work_dir
-from graphloom.sources.tables import read_lines
+from graphloom.sources.tables import read_follow_edges, read_follow_events, read_lines
 from graphloom.sources.text_lines import (
     malformed, parse_adjacency_lines, parse_search_state_lines, well_formed,
 )
@@ -154,3 +156,18 @@ def effective_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hop distance and 90 % effective diameter over all connected pairs."""
     adj = cut(_adjacency(spark, data_dir), "parsed-adjacency")
     return D.effective_diameter(adjacency_to_edges(adj))
+
+
+def path_brokers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The accounts that lie on most shortest paths between others."""
+    adj = cut(_adjacency(spark, data_dir), "parsed-adjacency")
+    return B.path_brokers(adjacency_to_edges(adj), n, others=adj)
+
+
+def pair_distances(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Hops between the two accounts of every follow event, looked up in a distance index
+    of the crawled graph that is stored in ``index_dir`` first."""
+    index = DI.build_distance_index(read_follow_edges(spark, data_dir), index_dir or work_dir(spark, "distance-index"))
+    pairs = read_follow_events(spark, data_dir).select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
+    return DI.look_up_distances(index, pairs).select(
+        F.col("src").alias("follower_id"), F.col("dst").alias("followee_id"), "dist")

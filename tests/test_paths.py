@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from graphloom.operators import paths as P
+from graphloom.operators.iteration import GrowingTable
 from graphloom.plans import search_jobs as SJ
 from graphloom.plans.params import H0, H1, H2
 from graphloom.sources.tables import read_lines
@@ -116,3 +117,16 @@ def test_search_ignores_repeats_and_loops(spark):
     seeds = P.zero_seeds(spark, [1])
     got = {r["id"]: r["dist"] for r in P.relax_from(e, seeds).collect()}
     assert got == {1: 0, 2: 1, 3: 2}
+
+
+def test_tables_that_a_loop_adds_to_stay_few(spark):
+    table = GrowingTable(spark.range(1), width=3)
+    for i in range(1, 20):
+        table.add(spark.range(i, i + 1))
+    assert len(table._parts) <= 6
+    assert sorted(r[0] for r in table.rows().collect()) == list(range(20))
+
+
+def test_long_chain(spark):
+    adj = spark.createDataFrame([(i, [i + 1, i - 1]) for i in range(1, 31)], "id bigint, neighbors array<bigint>")
+    assert {r["id"]: r["dist"] for r in P.shortest_paths(adj, 1).collect()} == {i: abs(i - 1) for i in range(32)}
