@@ -1,5 +1,6 @@
 """Hop-distance searches against a plain breadth-first search."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -127,6 +128,18 @@ def test_tables_that_a_loop_adds_to_stay_few(spark):
     assert sorted(r[0] for r in table.rows().collect()) == list(range(20))
 
 
+def test_several_hops_in_one_job_equal_single_ones(spark):
+    pick = random.Random(4)
+    edges = [(pick.randrange(80), pick.randrange(80)) for _ in range(130)] + [(v, v + 1) for v in range(79, 90)]
+    adj = defaultdict(list)
+    for a, b in edges:
+        adj[a].append(b)
+    for max_hops in (None, 6):
+        seeds = P.zero_seeds(spark, [3, 7])
+        got = {(r["source"], r["id"]): r["dist"] for r in P.relax_from(edges_df(spark, edges), seeds, max_hops).collect()}
+        assert got == brute.bfs(adj, [3, 7], max_hops)
+
+
 def test_long_chain(spark):
     adj = spark.createDataFrame([(i, [i + 1, i - 1]) for i in range(1, 31)], "id bigint, neighbors array<bigint>")
     assert {r["id"]: r["dist"] for r in P.shortest_paths(adj, 1).collect()} == {i: abs(i - 1) for i in range(32)}
