@@ -2,12 +2,13 @@
 
 import base64
 import hashlib
+import tracemalloc
 
 import numpy as np
 
 from graphloom.llm.components import connected_components
 from graphloom.llm.vector_dedup import link_vectors
-from graphloom.llm.vector_search import search_top_k
+from graphloom.llm.vector_search import best_products, search_top_k
 from graphloom.llm.web_archive import archive_pages
 
 VECTORS = "vec_id bigint, embedding array<float>, label int, pair int"
@@ -46,6 +47,21 @@ def test_links_and_search(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_search_holds_few_products_at_a_time():
+    rng = np.random.default_rng(6)
+    # Evenly spread, so no ball has smaller ones inside; whole numbers tie often.
+    points, ids = rng.integers(-3, 4, (6000, 24)).astype(float), rng.permutation(6000)
+    tracemalloc.start()
+    row, found, score = best_products(points[:3000], ids[:3000], points, ids, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3000 * 6000 * 8
+    for q in range(0, 3000, 97):
+        product = points @ points[q]
+        best = [i for i in np.lexsort((ids, -product)) if i != q][:5]
+        assert list(found[row == q]) == list(ids[best]) and list(score[row == q]) == list(product[best])
+
+
 def v_any(v):
     return bool(np.any(v))
 
