@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -16,7 +17,8 @@ from graphloom.llm.sequence_packing import best_fit_runs, pack_sequences
 from graphloom.llm.shingle_join import similar_groups
 from graphloom.llm.source_mix import mix_sources
 from graphloom.llm.suffix_sort import sort_suffixes
-from graphloom.llm.text_quality import classify_quality
+from graphloom.llm.text_quality import classify_quality, gram_costs
+from graphloom.llm.text_quality import learn_models as learn_quality_models
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, size string, row string"
 
@@ -151,6 +153,16 @@ def test_quality_on_held_out_labels(spark, data_root):
     assert kept(1) > 0.95 and kept(0) < 0.5
 
 
+def test_quality_models_hold_only_what_occurs(spark):
+    rng = random.Random(9)
+    rows = [(_text(rng, 50), lang) for lang in ["en", "fr", "de", "es"] * 10]
+    models = learn_quality_models(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(models) == 8 and len(pickle.dumps(models)) < 1_000_000
+    for model in models.values():
+        chances = np.exp(-gram_costs(model).astype(float)).reshape(-1, 32)
+        assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
+
+
 def test_quality_keeps_languages_with_little_trusted_text(spark):
     rng = random.Random(3)
     rows = [(i, _text(rng, 80), lang) for i, lang in enumerate(["en"] * 40 + ["fr"] * 8 + ["es"] * 8)]
