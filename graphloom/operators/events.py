@@ -103,9 +103,11 @@ def late_event_report(events: DataFrame, late_after_seconds: int = 3600,
                       very_late_after_seconds: int = 86400) -> DataFrame:
     """Per UTC event date: events, late (> 1 h), very late (> 24 h) and the
     largest delay in whole seconds, where delay = first arrival - event time, both of
-    the copy that :func:`dedup_events` keeps."""
-    delay_us = (F.unix_micros(F.col("ingest_time")) - F.unix_micros(F.col("event_time")))
-    return (dedup_events(events).select(utc_date("event_time").alias("event_date"), delay_us.alias("delay_us"))
+    the copy that arrived first (of several at once, the one with the earliest event time)."""
+    first = F.min(F.struct("ingest_time", "event_time")).alias("e")
+    delay_us = F.unix_micros("e.ingest_time") - F.unix_micros("e.event_time")
+    return (events.groupBy("event_id").agg(first)
+            .select(utc_date("e.event_time").alias("event_date"), delay_us.alias("delay_us"))
             .groupBy("event_date")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.sum((F.col("delay_us") > late_after_seconds * 1_000_000).cast("long")).alias("late"),

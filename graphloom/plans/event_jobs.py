@@ -28,7 +28,9 @@ WITH dedup AS (SELECT * FROM follow_events QUALIFY row_number() OVER (
                  PARTITION BY follower_id, followee_id ORDER BY event_time DESC, event_id DESC) = 1)
 """
 
-LATE_EVENT_REPORT_SQL = _LATEST + """,
+LATE_EVENT_REPORT_SQL = """
+WITH dedup AS (SELECT * FROM follow_events QUALIFY row_number() OVER (
+                 PARTITION BY event_id ORDER BY ingest_time, event_time) = 1),
      d AS (SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS event_date,
                   epoch_us(ingest_time) - epoch_us(event_time) AS us FROM dedup)
 SELECT event_date, count(*)::BIGINT AS events,
