@@ -174,6 +174,14 @@ def test_quality_keeps_languages_with_little_trusted_text(spark):
     assert all(r.deviation is not None for r in judged if r.doc_id < 40)
 
 
+def test_quality_judges_texts_without_characters(spark):
+    rng = random.Random(7)
+    rows = [(i, _text(rng, 60), "en") for i in range(40)] + [(40, "", "en"), (41, None, "en"), (42, " \n ", "en"), (43, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    judged = {r.doc_id: (r.perplexity, r.deviation, r.kept) for r in classify_quality(docs, docs).collect()}
+    assert len(judged) == 44 and all(judged[i] == (None, None, False) for i in range(40, 44))
+
+
 def test_quality_keeps_long_texts_of_usual_style(spark):
     rng = random.Random(4)
 
