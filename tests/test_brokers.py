@@ -5,7 +5,8 @@ from collections import deque
 
 import pytest
 
-from graphloom.operators.brokers import path_brokers, path_shares
+from graphloom.operators import brokers
+from graphloom.operators.brokers import _credits, path_brokers, path_shares
 from graphloom.operators.graph import adjacency_to_edges
 from graphloom.plans import search_jobs as SJ
 from graphloom.sources.tables import read_lines
@@ -53,6 +54,22 @@ def test_random_graph(spark):
     assert got == pytest.approx(_exact(edges))
 
 
+def test_starts_are_searched_from_in_portions(spark, monkeypatch):
+    pick = random.Random(9)
+    edges = [(pick.randrange(40), pick.randrange(40)) for _ in range(90)] + [(60, 61)]
+    searched = []
+
+    def credits(*given):
+        searched.append(given[4].count())
+        return _credits(*given)
+
+    monkeypatch.setattr(brokers, "REACHED_AT_ONCE", 500)
+    monkeypatch.setattr(brokers, "_credits", credits)
+    got = {r["id"]: r["share"] for r in path_shares(edges_df(spark, edges)).collect()}
+    assert got == pytest.approx(_exact(edges))
+    assert len(searched) > 1 and sum(searched) == len({a for a, b in edges if a != b})
+
+
 def test_order_ties_and_vertices_without_edges(spark):
     others = spark.createDataFrame([(9,), (2,)], "id bigint")
     rows = [tuple(r) for r in path_brokers(edges_df(spark, [(1, 2), (2, 3), (5, 5)]), 4, others=others).collect()]
