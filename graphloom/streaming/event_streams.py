@@ -36,11 +36,13 @@ from graphloom.operators.events import (
 )
 from graphloom.functions.parsing import normalized_action, utc_hour_start
 from graphloom.session import work_dir
-from graphloom.sources.fs import complete_folders, stream_reader_for
+from graphloom.sources.fs import complete_folders, file_sizes, stream_reader_for
 from graphloom.sources.tables import table_path
 
 EVENT_SCHEMA = ("event_id bigint, follower_id bigint, followee_id bigint, action string, "
                 "event_time timestamp, ingest_time timestamp, client string")
+#: Landed bytes of a micro-batch for each of its shuffle partitions.
+PARTITION_BYTES = 16_000_000
 OUTPUT_SCHEMAS = {
     "events": EVENT_SCHEMA,
     "deltas": "followee_id bigint, follows bigint, unfollows bigint",
@@ -193,6 +195,17 @@ def follow_state(spark: SparkSession, out_dir: str) -> DataFrame:
             .select("follower_id", "followee_id", F.col("event_time").alias("since")))
 
 
+def batch_partitions(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> int:
+    """Shuffle partitions for the largest micro-batch of ``source``: at most the session's.
+
+    The session's number suits whole tables.  Where a batch is one file of many, that many
+    tasks for each batch would make the tasks, and what they report to the driver, grow with
+    the square of the table."""
+    largest = sum(sorted(file_sizes(spark, source), reverse=True)[:max_files_per_trigger])
+    needed = max(spark.sparkContext.defaultParallelism, -(-largest // PARTITION_BYTES))
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), needed)
+
+
 def run_watermarked_hourly(spark: SparkSession, source: str, out_dir: str,
                            checkpoint_dir: str | None = None, delay: str = "1 hour",
                            max_files_per_trigger: int | None = None) -> str:
@@ -211,10 +224,15 @@ def run_watermarked_hourly(spark: SparkSession, source: str, out_dir: str,
               .agg(F.sum((F.col("kind") == "follow").cast("long")).alias("follows"),
                    F.sum((F.col("kind") == "unfollow").cast("long")).alias("unfollows"))
               .select(F.col("window.start").alias("window_start"), "follows", "unfollows"))
-    query = (counts.writeStream.outputMode("append").format("parquet")
-             .option("path", os.path.join(out_dir, "hourly"))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+    whole = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(batch_partitions(spark, source, max_files_per_trigger)))
+    try:  # a stream keeps the settings that it starts with
+        query = (counts.writeStream.outputMode("append").format("parquet")
+                 .option("path", os.path.join(out_dir, "hourly"))
+                 .option("checkpointLocation", checkpoint_dir)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", whole)
     query.awaitTermination()
     return out_dir
 

@@ -93,6 +93,24 @@ def test_watermark_drops_events_later_than_an_hour(spark):
     assert T(12) not in got
 
 
+def test_watermarked_batches_have_few_partitions(spark):
+    root = tempfile.mkdtemp(prefix="wm-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    os.makedirs(landing)
+    for k in range(3):
+        _land(spark, landing, f"f{k}", [(k, 1, 2, "follow", T(3 * k), T(3 * k), None)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rows = ES.watermarked_hourly_counts(spark, "", source=landing, out_dir=out).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(r["window_start"] for r in rows) == [T(0), T(3)]
+    with open(os.path.join(out, "_checkpoint", "offsets", "0")) as offsets:
+        assert f'"spark.sql.shuffle.partitions":"{spark.sparkContext.defaultParallelism}"' in offsets.read()
+
+
 def test_edge_stream_appends_each_line_once(spark):
     root = tempfile.mkdtemp(prefix="edges-")
     landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
